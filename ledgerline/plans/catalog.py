@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import reconciliation
+from ledgerline.plans import duplicates, history, reconciliation, versions
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -27,4 +27,22 @@ QUERIES: dict[str, Query] = {
     "settlement_value_mismatches": reconciliation.settlement_value_mismatches,
     "settlement_recon_summary": reconciliation.settlement_recon_summary,
     "settlement_duplicate_keys": reconciliation.settlement_duplicate_keys,
+    "latest_version": versions.latest_version,
+    "version_churn": versions.version_churn,
+    "history_vs_dim_current": versions.history_vs_dim_current,
+    "duplicate_keys": duplicates.duplicate_keys,
+    "dedup_keep_first": duplicates.dedup_keep_first,
+    "dedup_removed_rows": duplicates.dedup_removed_rows,
+    "dedup_summary": duplicates.dedup_summary,
+    "exact_duplicate_rows": duplicates.exact_duplicate_rows,
+    "batch_latest_per_key": duplicates.batch_latest_per_key,
+    "batch_key_violations": duplicates.batch_key_violations,
+    "scd2_current_view": history.scd2_current_view,
+    "scd2_as_of_snapshot": history.scd2_as_of_snapshot,
+    "scd2_integrity_check": history.scd2_integrity_check,
+    "scd2_classify": history.scd2_classify,
+    "scd2_inserts": history.scd2_inserts,
+    "scd2_expired": history.scd2_expired,
+    "scd2_merge": history.scd2_merge,
+    "scd2_summary": history.scd2_summary,
 }
