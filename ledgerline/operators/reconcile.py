@@ -31,7 +31,7 @@ def missing_rows(source: DataFrame, target: DataFrame, keys: str | Iterable[str]
     """
     keys = as_list(keys)
     present = target.select(*keys).distinct()
-    return source.join(present, on=keys, how="left_anti")
+    return source.join(present, on=keys, how="left_anti").select(*source.columns)
 
 
 def extra_rows(source: DataFrame, target: DataFrame, keys: str | Iterable[str]) -> DataFrame:

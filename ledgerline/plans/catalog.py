@@ -10,7 +10,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import duplicates, history, reconciliation, versions
+from ledgerline.plans import (
+    cleaning,
+    duplicates,
+    enrichment,
+    history,
+    metadata,
+    migration,
+    positions,
+    reconciliation,
+    validation,
+    versions,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -45,4 +56,26 @@ QUERIES: dict[str, Query] = {
     "scd2_expired": history.scd2_expired,
     "scd2_merge": history.scd2_merge,
     "scd2_summary": history.scd2_summary,
+    "clean_records": cleaning.clean_records,
+    "clean_rejects": cleaning.clean_rejects,
+    "clean_drop_report": cleaning.clean_drop_report,
+    "clean_typed_records": cleaning.clean_typed_records,
+    "net_positions": positions.net_positions,
+    "net_positions_by_desk": positions.net_positions_by_desk,
+    "approx_amount_quantiles": positions.approx_amount_quantiles,
+    "lookup_unmatched": enrichment.lookup_unmatched,
+    "lookup_unmatched_codes": enrichment.lookup_unmatched_codes,
+    "lookup_enrich": enrichment.lookup_enrich,
+    "lookup_duplicate_codes": enrichment.lookup_duplicate_codes,
+    "enriched_lots_by_commodity": enrichment.enriched_lots_by_commodity,
+    "json_flatten": metadata.json_flatten,
+    "json_quality_issues": metadata.json_quality_issues,
+    "rowcount_validation": validation.rowcount_validation,
+    "rowcount_failures": validation.rowcount_failures,
+    "approx_distinct_key_validation": validation.approx_distinct_key_validation,
+    "migration_enriched": migration.migration_enriched,
+    "migration_unmatched": migration.migration_unmatched,
+    "migration_missing": migration.migration_missing,
+    "migration_mismatches": migration.migration_mismatches,
+    "migration_report": migration.migration_report,
 }
