@@ -72,15 +72,18 @@ def distinct_with_copies(frame: DataFrame, copies: str = "_copies") -> DataFrame
     return frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias(copies))
 
 
-def _classified(
+def classify(
     frame: DataFrame,
-    numeric: Sequence[str],
-    required: Sequence[str],
-    null_tokens: Sequence[str],
-    numeric_type: str,
+    numeric: str | Iterable[str] = (),
+    required: str | Iterable[str] = (),
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    numeric_type: str = "decimal(18,2)",
 ) -> DataFrame:
     """Distinct rows with ``_copies`` and ``_step``: NULL for a clean row,
-    else the step that rejects its first copy."""
+    else the step that rejects its first copy. Clean rows, rejects and the
+    report can all be cut from this one aggregate (see the ``*_from``
+    functions), for instance after writing it once."""
+    numeric, required = as_list(numeric), as_list(required)
     distinct = distinct_with_copies(frame)
     step = (
         F.when(~_amount_ok(numeric, null_tokens, numeric_type), F.lit(STEPS[1]))
@@ -100,13 +103,28 @@ def clean_records(
     """The clean rows: one per distinct input row passing both tests, with the
     ``numeric`` columns parsed to ``numeric_type`` and the ``upper`` columns
     upper-cased (Unicode rules). Rows differing only in case both survive."""
-    numeric, required, upper = as_list(numeric), as_list(required), as_list(upper)
-    classified = _classified(frame, numeric, required, null_tokens, numeric_type)
+    classified = classify(frame, numeric, required, null_tokens, numeric_type)
+    return clean_from(classified, numeric, upper, numeric_type)
+
+
+def clean_from(
+    classified: DataFrame,
+    numeric: str | Iterable[str] = (),
+    upper: str | Iterable[str] = (),
+    numeric_type: str = "decimal(18,2)",
+) -> DataFrame:
+    """The clean rows of a :func:`classify` result, typed and upper-cased."""
+    numeric, upper = as_list(numeric), as_list(upper)
+    columns = _row_columns(classified)
     return classified.filter(F.col("_step").isNull()).select(
-        *_typed(frame, numeric, upper, numeric_type)
+        *_typed(classified.select(*columns), numeric, upper, numeric_type)
     )
 
 
+def _row_columns(classified: DataFrame) -> list[str]:
+    return [c for c in classified.columns if c not in ("_copies", "_step")]
+
+
 def clean_typed_records(
     frame: DataFrame,
     required: str | Iterable[str] = (),
@@ -130,9 +148,14 @@ def rejected_rows(
     """Every row the cleaning drops, as it arrived, with the step that rejected
     it. Of each group of n identical rows, n - 1 are duplicates; the copy that
     goes on is charged to the first test it fails, if any."""
-    numeric, required = as_list(numeric), as_list(required)
-    classified = _classified(frame, numeric, required, null_tokens, numeric_type)
-    row = F.struct(*[F.col(c) for c in frame.columns]).alias("r")
+    classified = classify(frame, numeric, required, null_tokens, numeric_type)
+    return rejects_from(classified, step_name)
+
+
+def rejects_from(classified: DataFrame, step_name: str = "reject_step") -> DataFrame:
+    """The rejected rows of a :func:`classify` result, as they arrived."""
+    columns = _row_columns(classified)
+    row = F.struct(*[F.col(c) for c in columns]).alias("r")
     copies = (F.col("_copies") - 1).cast("int")
     duplicates = F.array_repeat(F.struct(row, F.lit(STEPS[0]).alias("s")), copies)
     first = F.array_repeat(
@@ -141,7 +164,7 @@ def rejected_rows(
     )
     rejects = classified.select(F.explode(F.concat(duplicates, first)).alias("_x"))
     return rejects.select(
-        *[F.col(f"_x.r.{c}").alias(c) for c in frame.columns], F.col("_x.s").alias(step_name)
+        *[F.col(f"_x.r.{c}").alias(c) for c in columns], F.col("_x.s").alias(step_name)
     )
 
 
@@ -155,8 +178,11 @@ def drop_report(
     """``(step_no, step, rows_left, rows_removed)``: 0 input, 1-3 the steps,
     4 total. Each row is charged to the first step it fails, so the removals
     of steps 1-3 add up to the total. One aggregate over the distinct rows."""
-    numeric, required = as_list(numeric), as_list(required)
-    classified = _classified(frame, numeric, required, null_tokens, numeric_type)
+    return report_from(classify(frame, numeric, required, null_tokens, numeric_type))
+
+
+def report_from(classified: DataFrame) -> DataFrame:
+    """The drop report of a :func:`classify` result."""
     totals = classified.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("n0"),
         F.count(F.lit(1)).cast("bigint").alias("n1"),

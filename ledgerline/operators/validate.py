@@ -43,19 +43,20 @@ def validation_failures(report: DataFrame) -> DataFrame:
 
 def approx_distinct_keys(
     pairs: Mapping[str, tuple[DataFrame, DataFrame, str]],
-    relative_sd: float = 0.005,
+    lg_config_k: int = 16,
 ) -> DataFrame:
     """Estimated distinct non-null key counts on both sides of each pair.
 
-    ``pairs`` maps a table name to ``(source, target, key)``. HyperLogLog++
-    with a relative standard deviation of ``relative_sd`` keeps a fixed-size
-    sketch per side, merged across tasks, whatever the table size.
+    ``pairs`` maps a table name to ``(source, target, key)``. Each side keeps
+    one HyperLogLog sketch with ``2**lg_config_k`` buckets (relative standard
+    error about ``1.04 / 2**(lg_config_k/2)``, 0.4% at the default), built per
+    task and merged, so memory is fixed whatever the table size.
     """
     sides = []
     for name, (source, target, key) in pairs.items():
         for side, frame in (("source", source), ("target", target)):
             sides.append(
-                frame.agg(F.approx_count_distinct(key, relative_sd).alias("keys")).select(
+                frame.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).alias("keys")).select(
                     F.lit(name).alias("table_name"), F.lit(side).alias("side"), "keys"
                 )
             )

@@ -14,7 +14,9 @@ from ledgerline.plans import (
     cleaning,
     duplicates,
     enrichment,
+    exports,
     history,
+    jobs,
     metadata,
     migration,
     positions,
@@ -78,4 +80,16 @@ QUERIES: dict[str, Query] = {
     "migration_missing": migration.migration_missing,
     "migration_mismatches": migration.migration_mismatches,
     "migration_report": migration.migration_report,
+    "reconcile_trades_job": jobs.reconcile_trades_job,
+    "latest_version_job": jobs.latest_version_job,
+    "clean_extract_job": jobs.clean_extract_job,
+    "net_position_job": jobs.net_position_job,
+    "enrich_trades_job": jobs.enrich_trades_job,
+    "double_load_job": jobs.double_load_job,
+    "json_flatten_job": jobs.json_flatten_job,
+    "scd2_merge_job": jobs.scd2_merge_job,
+    "rowcount_validation_job": jobs.rowcount_validation_job,
+    "migration_validation_job": jobs.migration_validation_job,
+    "scd2_replay_batches": jobs.scd2_replay_batches,
+    "csv_sink": exports.csv_sink,
 }
