@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.streaming import jobs as streaming
 from ledgerline.plans import (
     cleaning,
     duplicates,
@@ -92,4 +93,12 @@ QUERIES: dict[str, Query] = {
     "migration_validation_job": jobs.migration_validation_job,
     "scd2_replay_batches": jobs.scd2_replay_batches,
     "csv_sink": exports.csv_sink,
+    "stream_latest_version": streaming.stream_latest_version,
+    "stream_version_churn": streaming.stream_version_churn,
+    "stream_dedup_first_load": streaming.stream_dedup_first_load,
+    "stream_clean_extract": streaming.stream_clean_extract,
+    "stream_json_flatten": streaming.stream_json_flatten,
+    "stream_scd2_batches": streaming.stream_scd2_batches,
+    "stream_recon_missing": streaming.stream_recon_missing,
+    "stream_mismatch_alerts": streaming.stream_mismatch_alerts,
 }
