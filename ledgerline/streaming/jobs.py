@@ -310,14 +310,18 @@ def _current_state(spark: SparkSession, root: str) -> tuple[DataFrame, dt.date |
     return spark.read.parquet(marker["state"]), dt.date.fromisoformat(last)
 
 
-def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool) -> None:
-    """Merge, in date order, every staged batch date after the last merged
-    one; the newest staged date only when ``final``. Each merge writes its
-    state to a new folder and then records the date in ``applied/``."""
+def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool, lateness_days: int = 0) -> None:
+    """Merge, in date order, every staged batch date after the last merged one
+    that is complete: a later date more than ``lateness_days`` after it has
+    begun to arrive, or the stream has ended (``final``). Each merge writes
+    its state to a new folder and then records the date in ``applied/``."""
     from ledgerline.plans.jobs import apply_batch
 
     dates = sorted(r[0] for r in staged.select("batch_date").distinct().collect() if r[0] is not None)
-    ready = dates if final else dates[:-1]
+    if not dates:
+        return
+    horizon = dates[-1] - dt.timedelta(days=lateness_days)
+    ready = dates if final else [d for d in dates if d < horizon]
     state, last = _current_state(spark, root)
     for day in ready:
         if last is not None and day <= last:
@@ -335,19 +339,23 @@ def start_scd2_batches(
     root: str,
     checkpoint: str,
     available_now: bool = True,
+    lateness_days: int = 0,
 ) -> StreamingQuery:
     """Stage streamed batch rows and merge each batch date once, in date
-    order, as soon as a later date has started to arrive (a date is complete
-    when the next one begins). :func:`finish_scd2_batches` merges the last
-    date once the stream has ended. Rows of an already merged date are kept
-    in the staging area but change nothing."""
+    order, as soon as it is complete: a date is complete when a date more
+    than ``lateness_days`` later has begun to arrive.
+    :func:`finish_scd2_batches` merges the remaining dates once the stream
+    has ended. Rows of an already merged date are kept in the staging area
+    but change nothing, so a date's rows should arrive within the lateness.
+    The list of staged dates (one per batch) is the only data on the driver."""
     spark = batches.sparkSession
     if not path_exists(spark, f"{root}/initial"):
         initial.write.mode("errorifexists").parquet(f"{root}/initial")
 
     def write(rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{root}/staged/batch_id={batch_id}")
-        _merge_ready(spark, root, spark.read.schema(SCHEMAS["trade_batches"]).parquet(f"{root}/staged"), final=False)
+        staged = spark.read.schema(SCHEMAS["trade_batches"]).parquet(f"{root}/staged")
+        _merge_ready(spark, root, staged, final=False, lateness_days=lateness_days)
 
     writer = batches.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
