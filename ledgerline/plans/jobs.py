@@ -146,14 +146,18 @@ def apply_batch(
     batch: DataFrame,
     as_of: dt.date,
     out_dir: str,
+    summary: bool = True,
 ) -> DataFrame:
     """Merge one reduced batch into ``state`` and write the next state to
-    ``out_dir/state`` (Parquet, never over its input) and the change summary
-    to ``out_dir/summary``. Fails on NULL or repeated batch keys."""
-    staged_batch = _stage(spark, batch, f"{out_dir}/batch")
-    merged = scd2.scd2_merge(state, staged_batch, KEYS, TRACKED, as_of)
+    ``out_dir/state`` (Parquet, never over its input) and, with ``summary``,
+    the change summary to ``out_dir/summary``. Fails on NULL or repeated
+    batch keys."""
+    if summary:
+        batch = _stage(spark, batch, f"{out_dir}/batch")
+    merged = scd2.scd2_merge(state, batch, KEYS, TRACKED, as_of)
     merged.write.mode("errorifexists").parquet(f"{out_dir}/state")
-    write_csv(scd2.scd2_summary(state, staged_batch, KEYS, TRACKED), f"{out_dir}/summary")
+    if summary:
+        write_csv(scd2.scd2_summary(state, batch, KEYS, TRACKED), f"{out_dir}/summary")
     return spark.read.parquet(f"{out_dir}/state")
 
 
@@ -192,7 +196,7 @@ def run_replay_batches(
             state = spark.read.parquet(recorded["state"])
             continue
         step = f"{out_dir}/step-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        state = apply_batch(spark, state, reduced_batch(batches, day), day, step)
+        state = apply_batch(spark, state, reduced_batch(batches, day), day, step, summary=False)
         marker = spark.range(1).select(
             F.lit(day).alias("batch_date"), F.lit(f"{step}/state").alias("state")
         )

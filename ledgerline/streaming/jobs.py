@@ -26,7 +26,7 @@ from ledgerline.operators import cleaning, reconcile
 from ledgerline.plans.history import reduced_batch
 from ledgerline.plans.metadata import flattened_metadata
 from ledgerline.plans.versions import CHURN_COLUMNS
-from ledgerline.session import list_names, path_exists, ship_package, work_dir
+from ledgerline.session import list_names, path_exists, work_dir
 from ledgerline.sources.csv import read_csv, write_csv
 from ledgerline.sources.tables import SCHEMAS, read_table
 from ledgerline.streaming import upserts
@@ -216,63 +216,72 @@ def stream_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning of the extract ------------------------------------------------------------
 
 EXTRACT_COLUMNS = ["trade_id", "commodity", "amount", "trade_date", "desk_id"]
-
-
-def _count_copies(key, batches, state):
-    """Per distinct row and micro-batch: whether its first copy is new, and
-    how many copies are duplicates. The state remembers that the row was seen."""
-    import pandas as pd
-
-    arrived = sum(len(b) for b in batches)
-    seen = state.exists
-    if not seen:
-        state.update((True,))
-    first = 0 if seen else 1
-    row = dict(zip(EXTRACT_COLUMNS, key))
-    yield pd.DataFrame([{**row, "_first": first, "_duplicates": arrived - first}])
+EXTRACT_TEXT = "trade_id string, commodity string, amount string, trade_date string, desk_id string"
 
 
 def _write_cleaning(root: str):
-    def write(counts: DataFrame, batch_id: int) -> None:
-        spark = counts.sparkSession
-        classified = cleaning.classify(
-            counts.filter(F.col("_first") == 1).select(*EXTRACT_COLUMNS), numeric=["amount"], required=["trade_date"]
-        )
-        duplicates = counts.filter(F.col("_duplicates") > 0).select(
-            F.explode(F.array_repeat(F.struct(*[F.col(c) for c in EXTRACT_COLUMNS]), F.col("_duplicates").cast("int"))).alias("r")
+    """The ``foreachBatch`` step of the streaming cleaner.
+
+    Per micro-batch ``n``: count the copies of each distinct row; look the
+    distinct rows up in ``seen`` (rows first met in micro-batches before
+    ``n``, equal in all five columns, NULL equal to NULL); a row met for the
+    first time sends one copy through the amount and date tests and its other
+    copies to the quarantine as duplicates, a row met before sends all its
+    copies there. New distinct rows are then added to ``seen``. Every output
+    of micro-batch ``n`` goes to a ``batch_id=n`` folder that a re-run of the
+    micro-batch replaces, so a restart repeats nothing.
+
+    The lookup is one join of the micro-batch's distinct rows with the rows
+    seen so far (an insert-only merge), all in the JVM.
+    """
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        counts = cleaning.distinct_with_copies(rows.select(*EXTRACT_COLUMNS))
+        seen_path = f"{root}/seen"
+        if path_exists(spark, seen_path):
+            seen = (
+                spark.read.schema(f"{EXTRACT_TEXT}, batch_id long").parquet(seen_path)
+                .filter(F.col("batch_id") < batch_id)
+                .select(*[F.col(c).alias(f"_seen_{c}") for c in EXTRACT_COLUMNS])
+                .withColumn("_seen", F.lit(True))
+            )
+            same = [counts[c].eqNullSafe(seen[f"_seen_{c}"]) for c in EXTRACT_COLUMNS]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            marked = counts.join(seen, cond, "left").select(*EXTRACT_COLUMNS, "_copies", "_seen")
+        else:
+            marked = counts.withColumn("_seen", F.lit(None).cast("boolean"))
+        staged = f"{root}/_counts/batch_id={batch_id}"
+        marked.write.mode("overwrite").parquet(staged)
+        marked = spark.read.parquet(staged)
+        is_new = F.col("_seen").isNull()
+        first = cleaning.classify(marked.filter(is_new).select(*EXTRACT_COLUMNS), numeric=["amount"], required=["trade_date"])
+        duplicates = marked.select(
+            F.explode(
+                F.array_repeat(
+                    F.struct(*[F.col(c) for c in EXTRACT_COLUMNS]),
+                    (F.col("_copies") - F.when(is_new, 1).otherwise(0)).cast("int"),
+                )
+            ).alias("r")
         ).select("r.*", F.lit(cleaning.STEPS[0]).alias("reject_step"))
-        staged = f"{root}/_batches/batch_id={batch_id}"
-        classified.write.mode("overwrite").parquet(staged)
-        first = spark.read.parquet(staged)
         cleaning.clean_from(first, numeric=["amount"], upper=["commodity"]).write.mode("overwrite").parquet(
             f"{root}/clean/batch_id={batch_id}"
         )
         rejected = first.filter(F.col("_step").isNotNull()).select(*EXTRACT_COLUMNS, F.col("_step").alias("reject_step"))
         rejected.unionByName(duplicates).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        marked.filter(is_new).select(*EXTRACT_COLUMNS).write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
 
     return write
 
 
 def start_clean_extract(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Clean the streamed extract into ``root/clean`` and quarantine every
-    rejected row in ``root/quarantine`` with its reject_step.
-
-    Rows are grouped by all five columns per micro-batch; a state per distinct
-    row remembers that its first copy went on, so a row repeating one of an
-    earlier micro-batch is a duplicate. Only per-row counts leave the Python
-    state function; copies are re-expanded in the JVM.
-    """
-    ship_package(raw.sparkSession)
+    rejected row in ``root/quarantine`` with its reject_step; a row repeating
+    one of an earlier micro-batch is a duplicate. See :func:`_write_cleaning`."""
     text = raw.select(*[F.col(c).cast("string") for c in EXTRACT_COLUMNS])
-    counts = text.groupBy(*EXTRACT_COLUMNS).applyInPandasWithState(
-        _count_copies,
-        outputStructType="trade_id string, commodity string, amount string, trade_date string, desk_id string, "
-        "_first int, _duplicates long",
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = text.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.foreachBatch(_write_cleaning(root)).start()
 
@@ -285,8 +294,7 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
     """All rejected rows written so far, with reject_step."""
-    schema = ("trade_id string, commodity string, amount string, trade_date string, desk_id string, "
-              "reject_step string, batch_id long")
+    schema = f"{EXTRACT_TEXT}, reject_step string, batch_id long"
     return spark.read.schema(schema).parquet(f"{root}/quarantine").drop("batch_id")
 
 
@@ -327,7 +335,7 @@ def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool,
         if last is not None and day <= last:
             continue
         step = f"{root}/step-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        state = apply_batch(spark, state, reduced_batch(staged, day), day, step)
+        state = apply_batch(spark, state, reduced_batch(staged, day), day, step, summary=False)
         marker = spark.range(1).select(F.lit(day).alias("batch_date"), F.lit(f"{step}/state").alias("state"))
         write_csv(marker, f"{root}/applied/{day.isoformat()}", single_file=True)
         last = day
