@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import all_not_null, as_list, count_metric, differ, union_all
@@ -172,3 +172,45 @@ def top_mismatches(mismatches: DataFrame, n: int, order: Sequence) -> DataFrame:
     """The first ``n`` mismatch rows in ``order`` (a top-k report, planned as a
     bounded sort per partition followed by a merge of ``n`` rows each)."""
     return mismatches.orderBy(*order).limit(n)
+
+
+# Ways an amount breaks in migration, tested in this order on target minus source.
+BREAK_KINDS = ("PLUS_ONE", "CENT_LOST", "CENTS_DROPPED", "POINT_SHIFTED", "OTHER")
+
+
+def break_kind(source: Column, target: Column) -> Column:
+    """How ``target`` differs from ``source``: PLUS_ONE (1.00 added), CENT_LOST
+    (0.01 lost), CENTS_DROPPED (the fraction cut off), POINT_SHIFTED (10, 100
+    or 1000 times larger or smaller) or OTHER."""
+    delta = target - source
+    truncated = source - (source % 1)
+    shifted = F.lit(False)
+    for factor in (10, 100, 1000):
+        shifted = shifted | (target == source * factor) | (target * factor == source)
+    return (
+        F.when(delta == F.lit(1), F.lit(BREAK_KINDS[0]))
+        .when(delta == F.lit(-0.01).cast("decimal(3,2)"), F.lit(BREAK_KINDS[1]))
+        .when((target == truncated) & (source != truncated), F.lit(BREAK_KINDS[2]))
+        .when(shifted, F.lit(BREAK_KINDS[3]))
+        .otherwise(F.lit(BREAK_KINDS[4]))
+    )
+
+
+def break_kind_counts(mismatches: DataFrame, source: str, target: str, difference: str = "difference") -> DataFrame:
+    """Mismatched pairs per break kind with their total absolute difference;
+    every kind gives a row, zeros included. One aggregate."""
+    kind = break_kind(F.col(source), F.col(target))
+    aggs = []
+    for i, name in enumerate(BREAK_KINDS):
+        aggs.append(F.count_if(kind == name).alias(f"_n{i}"))
+        aggs.append(F.coalesce(F.sum(F.when(kind == name, F.col(difference))), F.lit(0)).alias(f"_d{i}"))
+    counts = mismatches.agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(name).alias("break_kind"),
+            F.col(f"_n{i}").cast("bigint").alias("pairs"),
+            F.col(f"_d{i}").cast("decimal(28,2)").alias("total_difference"),
+        )
+        for i, name in enumerate(BREAK_KINDS)
+    ]
+    return counts.select(F.inline(F.array(*entries)))

@@ -101,4 +101,8 @@ QUERIES: dict[str, Query] = {
     "stream_scd2_batches": streaming.stream_scd2_batches,
     "stream_recon_missing": streaming.stream_recon_missing,
     "stream_mismatch_alerts": streaming.stream_mismatch_alerts,
+    "amount_break_kinds": reconciliation.amount_break_kinds,
+    "settlement_column_mismatch_counts": reconciliation.settlement_column_mismatch_counts,
+    "trade_settlement_coverage": reconciliation.trade_settlement_coverage,
+    "late_audit_rows": versions.late_audit_rows,
 }

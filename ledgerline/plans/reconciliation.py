@@ -101,3 +101,50 @@ def settlement_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlement ids inserted more than once into the target."""
     _, tgt = _settlements(spark, data_dir)
     return duplicate_keys(tgt.filter(F.col("settlement_id").isNotNull()), "settlement_id")
+
+
+def amount_break_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mismatched trade pairs by how the amount broke (+1.00, a cent lost,
+    cents dropped, decimal point shifted, other), with the total difference."""
+    return reconcile.break_kind_counts(recon_value_mismatches(spark, data_dir), "source_amount", "target_amount")
+
+
+def settlement_column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shared settlement column, matched pairs that disagree and pairs of
+    NULL against a value."""
+    src, tgt = _settlements(spark, data_dir)
+    return reconcile.column_mismatch_counts(src, tgt, "settlement_id")
+
+
+def trade_settlement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source trade against its source settlements: rows, settled
+    amount, outstanding amount and UNSETTLED, PARTIAL, SETTLED, OVER_SETTLED
+    or UNKNOWN (no amount on either side to compare)."""
+    trades = read_table(spark, data_dir, "src_trades").select("trade_id", "trade_ref", "amount")
+    settled = (
+        read_table(spark, data_dir, "src_settlements")
+        .groupBy("trade_id")
+        .agg(
+            F.count(F.lit(1)).alias("settlement_rows"),
+            F.sum("amount").cast("decimal(28,2)").alias("settled_amount"),
+        )
+    )
+    joined = trades.join(settled, "trade_id", "left")
+    rows = F.coalesce(F.col("settlement_rows"), F.lit(0))
+    amount, paid = F.col("amount"), F.col("settled_amount")
+    status = (
+        F.when(rows == 0, F.lit("UNSETTLED"))
+        .when(amount.isNull() | paid.isNull(), F.lit("UNKNOWN"))
+        .when(paid < amount, F.lit("PARTIAL"))
+        .when(paid == amount, F.lit("SETTLED"))
+        .otherwise(F.lit("OVER_SETTLED"))
+    )
+    return joined.select(
+        "trade_id",
+        "trade_ref",
+        "amount",
+        rows.cast("bigint").alias("settlement_rows"),
+        "settled_amount",
+        (amount - F.coalesce(paid, F.lit(0))).cast("decimal(29,2)").alias("outstanding"),
+        status.alias("coverage_status"),
+    )

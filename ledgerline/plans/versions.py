@@ -46,3 +46,19 @@ def history_vs_dim_current(spark: SparkSession, data_dir: str) -> DataFrame:
         differ(F.col("history_amount"), F.col("dim_amount"))
         | differ(F.col("history_status"), F.col("dim_status"))
     ).select("trade_id", "history_amount", "dim_amount", "history_status", "dim_status")
+
+
+def late_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit-log versions captured more than a day after their updated_at,
+    once each (repeated deliveries share a version_id), with the delay in
+    seconds."""
+    log = read_table(spark, data_dir, "trade_versions")
+    delay = F.timestamp_diff("SECOND", F.col("updated_at"), F.col("captured_at"))
+    return (
+        log.dropDuplicates(["version_id"])
+        .select("version_id", "trade_id", "updated_at", "captured_at", delay.alias("delay_seconds"))
+        .filter(F.col("delay_seconds") > LATE_AFTER_SECONDS)
+    )
+
+
+LATE_AFTER_SECONDS = 24 * 60 * 60
