@@ -48,11 +48,24 @@ def _pairs(
     source_name: str,
     target_name: str,
 ) -> DataFrame:
+    """Source rows joined to the target's ``(keys, value)`` groups, with
+    ``_t_rows``, the number of target rows in the group. Counting target
+    repeats before the join keeps a key loaded many times from skewing it."""
     s = source.select(*keys, *carry, F.col(value).alias(source_name))
-    t = target.select(*keys, F.col(value).alias(target_name))
+    t = (
+        target.filter(all_not_null(keys))
+        .groupBy(*keys, F.col(value).alias(target_name))
+        .agg(F.count(F.lit(1)).alias("_t_rows"))
+    )
     return s.join(t, on=list(keys), how="inner")
 
 
+def _expand(pairs: DataFrame, columns: list) -> DataFrame:
+    """One output row per joined pair: each row repeated ``_t_rows`` times."""
+    row = F.struct(*columns)
+    return pairs.select(F.explode(F.array_repeat(row, F.col("_t_rows").cast("int"))).alias("_p")).select("_p.*")
+
+
 def value_mismatches(
     source: DataFrame,
     target: DataFrame,
@@ -68,6 +81,9 @@ def value_mismatches(
 
     One row per joined pair (target repeats fan out) with the keys, the
     ``carry`` columns of the source, both values and the absolute difference.
+    Target rows are counted per ``(keys, value)`` before the join and the
+    pairs re-expanded after it, so heavy repeats cross the shuffle once per
+    map task.
     By default a NULL on either side is not a mismatch; ``null_safe=True``
     also reports NULL against a value, with a NULL difference.
     """
@@ -77,9 +93,8 @@ def value_mismatches(
     target_name = target_name or f"target_{value}"
     pairs = _pairs(source, target, keys, value, carry, source_name, target_name)
     s, t = F.col(source_name), F.col(target_name)
-    return pairs.filter(differ(s, t, null_safe)).select(
-        *keys, *carry, s, t, F.abs(s - t).alias(difference_name)
-    )
+    broken = pairs.filter(differ(s, t, null_safe))
+    return _expand(broken, [*[F.col(c) for c in [*keys, *carry]], s, t, F.abs(s - t).alias(difference_name)])
 
 
 def reconciliation_summary(
@@ -141,21 +156,26 @@ def column_mismatch_counts(
 
     ``mismatched_pairs`` counts pairs where both values are non-null and
     differ; ``null_vs_value_pairs`` pairs where exactly one side is NULL. Every
-    compared column gives a row, zeros included. Pairs come from one inner join
-    on the keys, aggregated once.
+    compared column gives a row, zeros included. Identical target rows are
+    counted before the join, which then weighs each pair by its count.
     """
     keys = as_list(keys)
     if columns is None:
         columns = [c for c in source.columns if c in target.columns and c not in keys]
     columns = list(columns)
     s = source.select(*keys, *[F.col(c).alias(f"_s{i}") for i, c in enumerate(columns)])
-    t = target.select(*keys, *[F.col(c).alias(f"_t{i}") for i, c in enumerate(columns)])
+    t = (
+        target.filter(all_not_null(keys))
+        .groupBy(*keys, *[F.col(c).alias(f"_t{i}") for i, c in enumerate(columns)])
+        .agg(F.count(F.lit(1)).alias("_t_rows"))
+    )
     pairs = s.join(t, on=keys, how="inner")
     aggs = []
+    weight = F.col("_t_rows")
     for i in range(len(columns)):
         a, b = F.col(f"_s{i}"), F.col(f"_t{i}")
-        aggs.append(F.count_if(differ(a, b)).alias(f"_m{i}"))
-        aggs.append(F.count_if(a.isNull() != b.isNull()).alias(f"_n{i}"))
+        aggs.append(F.coalesce(F.sum(F.when(differ(a, b), weight)), F.lit(0)).alias(f"_m{i}"))
+        aggs.append(F.coalesce(F.sum(F.when(a.isNull() != b.isNull(), weight)), F.lit(0)).alias(f"_n{i}"))
     counts = pairs.agg(*aggs)
     entries = [
         F.struct(

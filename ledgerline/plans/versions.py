@@ -54,10 +54,12 @@ def late_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     seconds."""
     log = read_table(spark, data_dir, "trade_versions")
     delay = F.timestamp_diff("SECOND", F.col("updated_at"), F.col("captured_at"))
+    # Copies of a version are identical, so filtering first keeps the
+    # deduplication to the late rows.
     return (
-        log.dropDuplicates(["version_id"])
-        .select("version_id", "trade_id", "updated_at", "captured_at", delay.alias("delay_seconds"))
+        log.select("version_id", "trade_id", "updated_at", "captured_at", delay.alias("delay_seconds"))
         .filter(F.col("delay_seconds") > LATE_AFTER_SECONDS)
+        .dropDuplicates(["version_id"])
     )
 
 
