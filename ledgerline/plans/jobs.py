@@ -32,7 +32,7 @@ from ledgerline.plans.positions import LIMIT
 from ledgerline.plans.versions import CHURN_COLUMNS
 from ledgerline.operators.positions import net_positions
 from ledgerline.operators.versions import version_churn
-from ledgerline.session import list_names, work_dir
+from ledgerline.session import list_names, read_text, work_dir, write_text
 from ledgerline.sources.csv import read_csv, write_csv, write_named_csv
 from ledgerline.sources.tables import column_names, read_table
 
@@ -180,27 +180,23 @@ def run_replay_batches(
     from ``dim``; returns the final state.
 
     Each step writes its state to a new folder ``step-<date>-<attempt>`` and
-    then records the date in ``applied/<date>``, naming that folder. Run again
-    with the same ``out_dir`` after a stop, it resumes at the first date not
-    recorded, from the recorded state; a step that stopped half-way is simply
-    redone in a new attempt folder. The list of dates (one per batch) is the
-    only data on the driver.
+    then records the date in ``applied/<date>``, a one-line file naming that
+    folder. Run again with the same ``out_dir`` after a stop, it resumes at
+    the first date not recorded, from the recorded state; a step that stopped
+    half-way is simply redone in a new attempt folder. The list of dates (one
+    per batch) is the only data on the driver.
     """
     dates = sorted(r[0] for r in batches.select("batch_date").distinct().collect() if r[0] is not None)
-    applied = {name: name for name in list_names(spark, f"{out_dir}/applied")}
+    applied = set(list_names(spark, f"{out_dir}/applied"))
     state = dim
     for day in dates:
         record = f"{out_dir}/applied/{day.isoformat()}"
         if day.isoformat() in applied:
-            recorded = read_csv(spark, record, "batch_date date, state string").collect()[0]
-            state = spark.read.parquet(recorded["state"])
+            state = spark.read.parquet(read_text(spark, record).strip())
             continue
         step = f"{out_dir}/step-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
         state = apply_batch(spark, state, reduced_batch(batches, day), day, step, summary=False)
-        marker = spark.range(1).select(
-            F.lit(day).alias("batch_date"), F.lit(f"{step}/state").alias("state")
-        )
-        write_csv(marker, record, single_file=True)
+        write_text(spark, record, f"{step}/state\n")
     return state
 
 

@@ -54,11 +54,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of folder ``path``; empty when it does not exist."""
+    """Names of the entries of folder ``path``, leaving out hidden and
+    bookkeeping files (names starting with ``.`` or ``_``); empty when the
+    folder does not exist."""
     fs, hadoop_path = _fs(spark, path)
     if not fs.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+    names = (status.getPath().getName() for status in fs.listStatus(hadoop_path))
+    return sorted(n for n in names if not n.startswith((".", "_")))
 
 
 _SHIPPED: set[str] = set()
@@ -89,3 +92,30 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small file ``path`` holding ``text``; an existing file is an error."""
+    fs, hadoop_path = _fs(spark, path)
+    stream = fs.create(hadoop_path, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of the small file ``path``."""
+    fs, hadoop_path = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hadoop_path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()

@@ -26,8 +26,7 @@ from ledgerline.operators import cleaning, reconcile
 from ledgerline.plans.history import reduced_batch
 from ledgerline.plans.metadata import flattened_metadata
 from ledgerline.plans.versions import CHURN_COLUMNS
-from ledgerline.session import list_names, path_exists, work_dir
-from ledgerline.sources.csv import read_csv, write_csv
+from ledgerline.session import list_names, path_exists, read_text, work_dir, write_text
 from ledgerline.sources.tables import SCHEMAS, read_table
 from ledgerline.streaming import upserts
 from ledgerline.streaming.sources import stream_table
@@ -314,8 +313,7 @@ def _current_state(spark: SparkSession, root: str) -> tuple[DataFrame, dt.date |
     if not applied:
         return spark.read.parquet(f"{root}/initial"), None
     last = max(applied)
-    marker = read_csv(spark, f"{root}/applied/{last}", "batch_date date, state string").collect()[0]
-    return spark.read.parquet(marker["state"]), dt.date.fromisoformat(last)
+    return spark.read.parquet(read_text(spark, f"{root}/applied/{last}").strip()), dt.date.fromisoformat(last)
 
 
 def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool, lateness_days: int = 0) -> None:
@@ -336,8 +334,7 @@ def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool,
             continue
         step = f"{root}/step-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
         state = apply_batch(spark, state, reduced_batch(staged, day), day, step, summary=False)
-        marker = spark.range(1).select(F.lit(day).alias("batch_date"), F.lit(f"{step}/state").alias("state"))
-        write_csv(marker, f"{root}/applied/{day.isoformat()}", single_file=True)
+        write_text(spark, f"{root}/applied/{day.isoformat()}", f"{step}/state\n")
         last = day
 
 

@@ -135,4 +135,5 @@ def test_replay_resumes_after_a_stop(spark, small):
     resumed = jobs.run_replay_batches(spark, dim, batches, out)
     fresh = jobs.run_replay_batches(spark, dim, batches, _out())
     assert bag(resumed) == bag(fresh)
-    assert len(os.listdir(f"{out}/applied")) == batches.select("batch_date").distinct().count()
+    recorded = [n for n in os.listdir(f"{out}/applied") if not n.startswith(".")]
+    assert len(recorded) == batches.select("batch_date").distinct().count()
