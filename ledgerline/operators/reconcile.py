@@ -75,7 +75,7 @@ def value_mismatches(
     null_safe: bool = False,
     source_name: str | None = None,
     target_name: str | None = None,
-    difference_name: str = "difference",
+    difference_name: str | None = "difference",
 ) -> DataFrame:
     """Matched source/target pairs whose ``value`` differs.
 
@@ -94,7 +94,10 @@ def value_mismatches(
     pairs = _pairs(source, target, keys, value, carry, source_name, target_name)
     s, t = F.col(source_name), F.col(target_name)
     broken = pairs.filter(differ(s, t, null_safe))
-    return _expand(broken, [*[F.col(c) for c in [*keys, *carry]], s, t, F.abs(s - t).alias(difference_name)])
+    columns = [*[F.col(c) for c in [*keys, *carry]], s, t]
+    if difference_name is not None:
+        columns.append(F.abs(s - t).alias(difference_name))
+    return _expand(broken, columns)
 
 
 def reconciliation_summary(

@@ -105,4 +105,6 @@ QUERIES: dict[str, Query] = {
     "settlement_column_mismatch_counts": reconciliation.settlement_column_mismatch_counts,
     "trade_settlement_coverage": reconciliation.trade_settlement_coverage,
     "late_audit_rows": versions.late_audit_rows,
+    "recon_status_mismatches": reconciliation.recon_status_mismatches,
+    "settlement_extra_rows": reconciliation.settlement_extra_rows,
 }

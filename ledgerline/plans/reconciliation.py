@@ -148,3 +148,18 @@ def trade_settlement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         (amount - F.coalesce(paid, F.lit(0))).cast("decimal(29,2)").alias("outstanding"),
         status.alias("coverage_status"),
     )
+
+
+def recon_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched trade pairs whose statuses are both present and differ (exact
+    text), with both statuses; target repeats fan out."""
+    src, tgt = _trades(spark, data_dir)
+    return reconcile.value_mismatches(
+        src, tgt, "trade_id", "status", carry=["trade_ref"], difference_name=None
+    )
+
+
+def settlement_extra_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target settlements whose settlement_id has no source settlement."""
+    src, tgt = _settlements(spark, data_dir)
+    return reconcile.extra_rows(src, tgt, "settlement_id")
