@@ -21,7 +21,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import all_not_null, as_list, count_metric, differ, union_all
+from ledgerline.functions.columns import all_not_null, as_list, count_metric, differ, metric_rows, union_all
 
 
 def missing_rows(source: DataFrame, target: DataFrame, keys: str | Iterable[str]) -> DataFrame:
@@ -105,15 +105,18 @@ def reconciliation_summary(
     target: DataFrame,
     keys: str | Iterable[str],
     value: str,
+    mismatch_metric: str | None = None,
 ) -> DataFrame:
     """Four ``(metric, value)`` rows: source_rows, target_rows, missing_in_target
-    and amount_mismatches (joined pairs, not keys).
+    and ``<value>_mismatches`` (joined pairs, not keys; ``mismatch_metric``
+    renames it).
 
     Missing rows and mismatched pairs come from one left join of the source to
     the target pre-aggregated by ``(keys, value)``, so repeated target rows are
     counted, not shuffled.
     """
     keys = as_list(keys)
+    mismatch_metric = mismatch_metric or f"{value}_mismatches"
     t = (
         target.filter(all_not_null(keys))
         .groupBy(*keys, F.col(value).alias("_t_value"))
@@ -129,22 +132,13 @@ def reconciliation_summary(
         F.coalesce(
             F.sum(F.when(differ(F.col("_s_value"), F.col("_t_value")), F.col("_t_rows"))),
             F.lit(0),
-        ).alias("amount_mismatches"),
+        ).alias(mismatch_metric),
     )
     return union_all(
         [
             count_metric(source, "source_rows"),
             count_metric(target, "target_rows"),
-            counts.select(
-                F.inline(
-                    F.array(
-                        F.struct(F.lit("missing_in_target").alias("metric"),
-                                 F.col("missing_in_target").cast("bigint").alias("value")),
-                        F.struct(F.lit("amount_mismatches").alias("metric"),
-                                 F.col("amount_mismatches").cast("bigint").alias("value")),
-                    )
-                )
-            ),
+            metric_rows(counts, ["missing_in_target", mismatch_metric]),
         ]
     )
 
