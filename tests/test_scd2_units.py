@@ -132,3 +132,37 @@ def test_as_of_snapshot_and_integrity(spark):
         (4, "EMPTY_INTERVAL", 1),
         (5, "OVERLAP", 2),
     ]
+
+
+def test_overlaps_of_a_hot_key_split_over_tasks(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for key, n in ((1, 400), (2, 5), (3, 30)):
+        for i in range(n):
+            start = dt.date(2020, 1, 1) + dt.timedelta(days=rng.randrange(0, 3000))
+            length = rng.choice([0, 1, 2, 5, 30, 400])
+            end = start + dt.timedelta(days=length)
+            current = rng.random() < 0.05
+            rows.append((key, "r", None, None, "D", current, start, None if current and rng.random() < 0.5 else end))
+    dim = spark.createDataFrame(rows, DIM)
+
+    def interval(r):
+        end = r[7] if r[7] is not None else (dt.date(9999, 12, 31) if r[5] else None)
+        if end is None or end <= r[6]:
+            return None
+        return (r[6], end)
+
+    expected = Counter()
+    for i, a in enumerate(rows):
+        ia = interval(a)
+        if ia is None:
+            continue
+        for j, b in enumerate(rows):
+            ib = interval(b)
+            if i != j and a[0] == b[0] and ib is not None and ia[0] < ib[1] and ib[0] < ia[1]:
+                expected[a[0]] += 1
+                break
+    got = {r.trade_id: r.row_count for r in scd2.integrity_issues(dim, "trade_id").collect() if r.issue == "OVERLAP"}
+    assert got == dict(expected)
