@@ -47,19 +47,19 @@ def test_summary_counts_pairs_and_empty_sides(spark):
     src = spark.createDataFrame([(1, "a", D("10.00"), "r1"), (2, "a", D("3.00"), "r2"), (None, "a", D("1.00"), "r3")], SCHEMA)
     tgt = spark.createDataFrame([(1, "a", D("11.00"), "x"), (1, "a", D("12.00"), "x"), (1, "a", D("10.00"), "x")], SCHEMA)
     got = {r.metric: r.value for r in reconcile.reconciliation_summary(src, tgt, "k", "v").collect()}
-    assert got == {"source_rows": 3, "target_rows": 3, "missing_in_target": 2, "amount_mismatches": 2}
+    assert got == {"source_rows": 3, "target_rows": 3, "missing_in_target": 2, "v_mismatches": 2}
     empty = spark.createDataFrame([], SCHEMA)
     got = {r.metric: r.value for r in reconcile.reconciliation_summary(src, empty, "k", "v").collect()}
-    assert got == {"source_rows": 3, "target_rows": 0, "missing_in_target": 3, "amount_mismatches": 0}
+    assert got == {"source_rows": 3, "target_rows": 0, "missing_in_target": 3, "v_mismatches": 0}
     got = {r.metric: r.value for r in reconcile.reconciliation_summary(empty, tgt, "k", "v").collect()}
-    assert got == {"source_rows": 0, "target_rows": 3, "missing_in_target": 0, "amount_mismatches": 0}
+    assert got == {"source_rows": 0, "target_rows": 3, "missing_in_target": 0, "v_mismatches": 0}
 
 
 def test_table_reconciles_with_itself(spark):
     rows = [(i, "a", D(i) / 4, f"r{i}") for i in range(50)]
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.metric: r.value for r in reconcile.reconciliation_summary(df, df, "k", "v").collect()}
-    assert got == {"source_rows": 50, "target_rows": 50, "missing_in_target": 0, "amount_mismatches": 0}
+    assert got == {"source_rows": 50, "target_rows": 50, "missing_in_target": 0, "v_mismatches": 0}
 
 
 def test_column_mismatch_counts(spark):
