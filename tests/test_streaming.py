@@ -135,3 +135,17 @@ def pq_field_equals(table, name, value):
     import pyarrow.compute as pc
 
     return pc.equal(table[name], value)
+
+
+def test_a_rerun_micro_batch_lands_once(spark):
+    from ledgerline.streaming import upserts
+
+    out = tempfile.mkdtemp(prefix="ledgerline-out-")
+    write = upserts.write_upserts(f"{out}/t")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    second = spark.createDataFrame([(2, "c")], "k bigint, v string")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)  # the micro-batch runs again after a failure
+    got = sorted(tuple(r) for r in upserts.read_upserts(spark, f"{out}/t", "k", first.schema).collect())
+    assert got == [(1, "a"), (2, "c")]
