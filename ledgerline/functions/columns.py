@@ -38,15 +38,6 @@ def count_metric(frame: DataFrame, name: str) -> DataFrame:
     return frame.agg(F.count(F.lit(1)).alias(name)).transform(lambda d: metric_rows(d, [name]))
 
 
-def keys_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Column:
-    """Join condition over equally named key columns of two frames."""
-    conds = [
-        left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k]
-        for k in keys
-    ]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def differ(a: Column, b: Column, null_safe: bool = False) -> Column:
     """True when two values differ.
 
