@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import as_list
@@ -59,3 +59,21 @@ def with_lots(frame: DataFrame, amount: str = "amount", lot_size: str = "lot_siz
     """Adds ``amount / lot_size`` rounded half away from zero to ``scale``
     places; NULL when either is NULL or the lot size is 0."""
     return frame.withColumn(name, divide_half_up(F.col(amount), F.col(lot_size), scale, type_name))
+
+
+def normalized_code(code: Column) -> Column:
+    """A code upper-cased with all white space removed, for near matches."""
+    return F.upper(F.regexp_replace(code, r"(?U)\s+", ""))
+
+
+def code_suggestions(facts: DataFrame, lookup: DataFrame, key: str, count_name: str = "trade_rows") -> DataFrame:
+    """Unmatched fact codes with the lookup codes they equal once upper-cased
+    and stripped of white space: one row per (code, suggested_code), or one
+    row with a NULL suggestion when nothing is near. ``trade_rows`` counts the
+    fact rows carrying the code."""
+    unmatched = unmatched_codes(facts, lookup, key, count_name)
+    candidates = lookup.select(F.col(key).alias("suggested_code")).filter(F.col("suggested_code").isNotNull()).distinct()
+    joined = unmatched.join(
+        candidates, normalized_code(unmatched[key]) == normalized_code(candidates["suggested_code"]), "left"
+    )
+    return joined.select(key, count_name, "suggested_code")

@@ -107,4 +107,5 @@ QUERIES: dict[str, Query] = {
     "late_audit_rows": versions.late_audit_rows,
     "recon_status_mismatches": reconciliation.recon_status_mismatches,
     "settlement_extra_rows": reconciliation.settlement_extra_rows,
+    "lookup_code_suggestions": enrichment.lookup_code_suggestions,
 }

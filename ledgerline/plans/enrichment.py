@@ -59,3 +59,10 @@ def enriched_lots_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"),
         F.coalesce(F.sum("trade_value_lots"), F.lit(0)).cast("decimal(28,2)").alias("total_lots"),
     )
+
+
+def lookup_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched commodity codes of the source trades with the lookup codes
+    they match once case and white space are ignored."""
+    trades, lookup = _inputs(spark, data_dir)
+    return enrich.code_suggestions(trades, lookup, KEY)
