@@ -140,6 +140,10 @@ def run_json_flatten(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     return written
 
 
+# Largest change batch whose keys are broadcast to every task in a merge.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
 def apply_batch(
     spark: SparkSession,
     state: DataFrame,
@@ -147,14 +151,20 @@ def apply_batch(
     as_of: dt.date,
     out_dir: str,
     summary: bool = True,
+    broadcast_rows: int = BROADCAST_BATCH_ROWS,
 ) -> DataFrame:
     """Merge one reduced batch into ``state`` and write the next state to
     ``out_dir/state`` (Parquet, never over its input) and, with ``summary``,
     the change summary to ``out_dir/summary``. Fails on NULL or repeated
-    batch keys."""
-    if summary:
-        batch = _stage(spark, batch, f"{out_dir}/batch")
-    merged = scd2.scd2_merge(state, batch, KEYS, TRACKED, as_of)
+    batch keys.
+
+    The batch is written first; when it holds at most ``broadcast_rows``
+    rows (counted from the written files) its keys are broadcast, so the
+    active rows of the history are not shuffled. A larger batch is merged
+    with a shuffle join."""
+    batch = _stage(spark, batch, f"{out_dir}/batch")
+    small = batch.count() <= broadcast_rows
+    merged = scd2.scd2_merge(state, batch, KEYS, TRACKED, as_of, broadcast_batch=small)
     merged.write.mode("errorifexists").parquet(f"{out_dir}/state")
     if summary:
         write_csv(scd2.scd2_summary(state, batch, KEYS, TRACKED), f"{out_dir}/summary")

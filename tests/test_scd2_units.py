@@ -166,3 +166,17 @@ def test_overlaps_of_a_hot_key_split_over_tasks(spark):
                 break
     got = {r.trade_id: r.row_count for r in scd2.integrity_issues(dim, "trade_id").collect() if r.issue == "OVERLAP"}
     assert got == dict(expected)
+
+
+def test_broadcast_merge_plan_gives_the_same_history(spark, data_root):
+    from ledgerline.plans.history import FIRST_BATCH, reduced_batch
+    from ledgerline.sources.tables import read_table
+
+    path = f"{data_root}/odd"
+    dim = read_table(spark, path, "dim_trades")
+    batch = reduced_batch(read_table(spark, path, "trade_batches"), FIRST_BATCH)
+    shuffled = scd2.scd2_merge(dim, batch, "trade_id", ["amount", "status"], FIRST_BATCH)
+    broadcast = scd2.scd2_merge(dim, batch, "trade_id", ["amount", "status"], FIRST_BATCH, broadcast_batch=True)
+    assert Counter(tuple(r) for r in broadcast.collect()) == Counter(tuple(r) for r in shuffled.collect())
+    plan = broadcast._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan
