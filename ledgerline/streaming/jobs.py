@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -218,7 +218,16 @@ EXTRACT_COLUMNS = ["trade_id", "commodity", "amount", "trade_date", "desk_id"]
 EXTRACT_TEXT = "trade_id string, commodity string, amount string, trade_date string, desk_id string"
 
 
-def _write_cleaning(root: str):
+def _same_rows(left: DataFrame, right: DataFrame) -> Column:
+    """Equality of the five extract columns, NULL equal to NULL."""
+    cond = None
+    for c in EXTRACT_COLUMNS:
+        same = left[c].eqNullSafe(right[c])
+        cond = same if cond is None else cond & same
+    return cond
+
+
+def _write_cleaning(root: str, broadcast_rows: int = 2_000_000):
     """The ``foreachBatch`` step of the streaming cleaner.
 
     Per micro-batch ``n``: count the copies of each distinct row; look the
@@ -230,29 +239,36 @@ def _write_cleaning(root: str):
     of micro-batch ``n`` goes to a ``batch_id=n`` folder that a re-run of the
     micro-batch replaces, so a restart repeats nothing.
 
-    The lookup is one join of the micro-batch's distinct rows with the rows
-    seen so far (an insert-only merge), all in the JVM.
+    The lookup is a join of the micro-batch's distinct rows with the rows
+    seen so far (an insert-only merge), all in the JVM. When the micro-batch
+    has at most ``broadcast_rows`` distinct rows (counted from their written
+    files) it is broadcast and the seen rows are only scanned, not shuffled.
     """
 
     def write(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        counts = cleaning.distinct_with_copies(rows.select(*EXTRACT_COLUMNS))
+        counted = f"{root}/_counts/batch_id={batch_id}"
+        cleaning.distinct_with_copies(rows.select(*EXTRACT_COLUMNS)).write.mode("overwrite").parquet(counted)
+        counts = spark.read.parquet(counted)
         seen_path = f"{root}/seen"
         if path_exists(spark, seen_path):
             seen = (
                 spark.read.schema(f"{EXTRACT_TEXT}, batch_id long").parquet(seen_path)
                 .filter(F.col("batch_id") < batch_id)
-                .select(*[F.col(c).alias(f"_seen_{c}") for c in EXTRACT_COLUMNS])
-                .withColumn("_seen", F.lit(True))
+                .select(*EXTRACT_COLUMNS)
+            )
+            if counts.count() <= broadcast_rows:
+                # Keep only the seen rows the micro-batch holds, scanning the
+                # seen rows against a broadcast of the micro-batch: no shuffle.
+                seen = seen.join(F.broadcast(counts.select(*EXTRACT_COLUMNS)), _same_rows(seen, counts), "left_semi")
+            seen = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in EXTRACT_COLUMNS]).withColumn("_seen", F.lit(True))
+            renamed = seen.select(*[F.col(f"_seen_{c}").alias(c) for c in EXTRACT_COLUMNS], "_seen")
+            marked = counts.join(renamed, _same_rows(counts, renamed), "left").select(
+                *[counts[c] for c in EXTRACT_COLUMNS], counts["_copies"], renamed["_seen"]
             )
-            same = [counts[c].eqNullSafe(seen[f"_seen_{c}"]) for c in EXTRACT_COLUMNS]
-            cond = same[0]
-            for c in same[1:]:
-                cond = cond & c
-            marked = counts.join(seen, cond, "left").select(*EXTRACT_COLUMNS, "_copies", "_seen")
         else:
             marked = counts.withColumn("_seen", F.lit(None).cast("boolean"))
-        staged = f"{root}/_counts/batch_id={batch_id}"
+        staged = f"{root}/_marked/batch_id={batch_id}"
         marked.write.mode("overwrite").parquet(staged)
         marked = spark.read.parquet(staged)
         is_new = F.col("_seen").isNull()
