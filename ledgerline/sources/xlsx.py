@@ -9,7 +9,8 @@ A workbook is a zip of XML parts. The decoder reads the workbook part to
 find the sheet by name (or takes the first sheet), the shared-strings part,
 and the sheet's rows. Cells may be sparse; their column comes from the cell
 reference (``C7``). Supported cell kinds: shared strings, inline strings,
-plain strings, booleans and numbers. The first row is the header; values
+plain strings, booleans and numbers; dates and timestamps are read from
+serial day numbers. The first row is the header; values
 are matched to the declared schema by header name, and an empty or missing
 cell is NULL.
 """
@@ -38,6 +39,8 @@ from pyspark.sql.types import (
     ShortType,
     StringType,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from ledgerline.session import ship_package
@@ -140,6 +143,9 @@ def _convert(value, data_type: DataType):
         return float(number)
     if isinstance(data_type, DateType):
         return EXCEL_EPOCH + dt.timedelta(days=int(number))
+    if isinstance(data_type, (TimestampType, TimestampNTZType)):
+        # Serial days with the time as a fraction, kept to the millisecond.
+        return dt.datetime.combine(EXCEL_EPOCH, dt.time()) + dt.timedelta(milliseconds=round(float(number) * 86_400_000))
     return text
 
 

@@ -122,3 +122,17 @@ def test_workbooks(spark):
     ]
     first = read_xlsx(spark, f"{root}/a.xlsx", "x string")
     assert [tuple(r) for r in first.collect()] == []
+
+
+def test_workbook_dates_and_flags(spark):
+    root = _scratch()
+    body = ('<row r="1"><c r="A1" t="inlineStr"><is><t>day</t></is></c><c r="B1" t="inlineStr"><is><t>at</t></is></c>'
+            '<c r="C1" t="inlineStr"><is><t>ok</t></is></c></row>'
+            '<row r="2"><c r="A2"><v>45292</v></c><c r="B2"><v>45292.25</v></c><c r="C2" t="b"><v>1</v></c></row>'
+            '<row r="3"><c r="C3" t="b"><v>0</v></c></row>')
+    _workbook(f"{root}/d.xlsx", {"s": body}, [])
+    rows = read_xlsx(spark, f"{root}/d.xlsx", "day date, at timestamp_ntz, ok boolean").collect()
+    assert [tuple(r) for r in rows] == [
+        (dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 6, 0, 0), True),
+        (None, None, False),
+    ]
