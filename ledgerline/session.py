@@ -8,6 +8,7 @@ tests and single-machine runs.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -36,9 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+LOG = logging.getLogger("ledgerline")
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder for one run of ``job`` under the checkpoint root;
+    its location is logged at INFO level on the ``ledgerline`` logger."""
+    folder = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    LOG.info("%s writes to %s", job, folder)
+    return folder
 
 
 def _fs(spark: SparkSession, path: str):
