@@ -16,7 +16,7 @@ def approx_quantiles(
     value: str,
     quantiles: Sequence[float] = (0.5, 0.9, 0.99),
     names: Sequence[str] = ("p50", "p90", "p99"),
-    accuracy: int = 10000,
+    accuracy: int = 1000,
     count_name: str = "trade_rows",
 ) -> DataFrame:
     """Per group: the exact row count and approximate quantiles of ``value``.
