@@ -17,9 +17,11 @@ Scale notes
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerline.functions.columns import all_not_null, as_list, count_metric, differ, metric_rows, union_all
 
@@ -104,41 +106,41 @@ def reconciliation_summary(
     source: DataFrame,
     target: DataFrame,
     keys: str | Iterable[str],
-    value: str,
+    value: str | Iterable[str],
     mismatch_metric: str | None = None,
 ) -> DataFrame:
-    """Four ``(metric, value)`` rows: source_rows, target_rows, missing_in_target
-    and ``<value>_mismatches`` (joined pairs, not keys; ``mismatch_metric``
-    renames it).
+    """``(metric, value)`` rows: source_rows, target_rows, missing_in_target
+    and ``<value>_mismatches`` for each compared value column (joined pairs,
+    not keys; ``mismatch_metric`` renames it when one value is compared).
 
     Missing rows and mismatched pairs come from one left join of the source to
-    the target pre-aggregated by ``(keys, value)``, so repeated target rows are
+    the target pre-aggregated by ``(keys, values)``, so repeated target rows are
     counted, not shuffled.
     """
-    keys = as_list(keys)
-    mismatch_metric = mismatch_metric or f"{value}_mismatches"
+    keys, values = as_list(keys), as_list(value)
+    names = [mismatch_metric] if mismatch_metric and len(values) == 1 else [f"{v}_mismatches" for v in values]
     t = (
         target.filter(all_not_null(keys))
-        .groupBy(*keys, F.col(value).alias("_t_value"))
+        .groupBy(*keys, *[F.col(v).alias(f"_t{i}") for i, v in enumerate(values)])
         .agg(F.count(F.lit(1)).alias("_t_rows"))
         .withColumn("_matched", F.lit(True))
     )
-    s = source.select(*keys, F.col(value).alias("_s_value"))
+    s = source.select(*keys, *[F.col(v).alias(f"_s{i}") for i, v in enumerate(values)])
     joined = s.join(t, on=keys, how="left")
-    # A source row matching k target value groups appears k times; it is
-    # missing exactly when it appears once with no match.
+    # A source row matching k target groups appears k times; it is missing
+    # exactly when it appears once with no match.
     counts = joined.agg(
         F.count_if(F.col("_matched").isNull()).alias("missing_in_target"),
-        F.coalesce(
-            F.sum(F.when(differ(F.col("_s_value"), F.col("_t_value")), F.col("_t_rows"))),
-            F.lit(0),
-        ).alias(mismatch_metric),
+        *[
+            F.coalesce(F.sum(F.when(differ(F.col(f"_s{i}"), F.col(f"_t{i}")), F.col("_t_rows"))), F.lit(0)).alias(name)
+            for i, name in enumerate(names)
+        ],
     )
     return union_all(
         [
             count_metric(source, "source_rows"),
             count_metric(target, "target_rows"),
-            metric_rows(counts, ["missing_in_target", mismatch_metric]),
+            metric_rows(counts, ["missing_in_target", *names]),
         ]
     )
 
@@ -231,3 +233,41 @@ def break_kind_counts(mismatches: DataFrame, source: str, target: str, differenc
         for i, name in enumerate(BREAK_KINDS)
     ]
     return counts.select(F.inline(F.array(*entries)))
+
+
+@dataclass(frozen=True)
+class Reconciliation:
+    """Lazy outputs of reconciling one source/target table pair."""
+
+    missing: DataFrame
+    extra: DataFrame
+    mismatches: dict[str, DataFrame]
+    columns: DataFrame
+    summary: DataFrame
+
+
+def reconcile_tables(
+    source: DataFrame,
+    target: DataFrame,
+    keys: str | Iterable[str],
+    values: Iterable[str],
+    carry: Iterable[str] = (),
+) -> Reconciliation:
+    """Every reconciliation output for one table pair: source rows missing
+    from the target, target rows without a source, mismatched pairs per value
+    column (numeric values get an absolute difference), per-column
+    disagreement counts over all shared columns, and a summary with one
+    ``<value>_mismatches`` row per value column."""
+    keys, values, carry = as_list(keys), as_list(values), as_list(carry)
+    numeric = {f.name for f in source.schema.fields if isinstance(f.dataType, NumericType)}
+    mismatches = {
+        v: value_mismatches(source, target, keys, v, carry, difference_name="difference" if v in numeric else None)
+        for v in values
+    }
+    return Reconciliation(
+        missing=missing_rows(source, target, keys),
+        extra=extra_rows(source, target, keys),
+        mismatches=mismatches,
+        columns=column_mismatch_counts(source, target, keys),
+        summary=reconciliation_summary(source, target, keys, values),
+    )

@@ -68,3 +68,16 @@ def test_column_mismatch_counts(spark):
     got = {r.column_name: (r.mismatched_pairs, r.null_vs_value_pairs) for r in
            reconcile.column_mismatch_counts(src, tgt, "k").collect()}
     assert got == {"k2": (1, 1), "v": (0, 1), "ref": (1, 0)}
+
+
+def test_reconcile_tables_bundle(spark):
+    src = spark.createDataFrame([(1, "a", D("1.00"), "x"), (2, "b", D("2.00"), "y"), (3, "c", None, "z")], SCHEMA)
+    tgt = spark.createDataFrame([(1, "a", D("1.50"), "X"), (2, "b", D("2.00"), "y"), (9, "q", None, "w")], SCHEMA)
+    result = reconcile.reconcile_tables(src, tgt, "k", ["v", "ref"])
+    assert [r.k for r in result.missing.collect()] == [3]
+    assert [r.k for r in result.extra.collect()] == [9]
+    assert [tuple(r) for r in result.mismatches["v"].collect()] == [(1, D("1.00"), D("1.50"), D("0.50"))]
+    assert [tuple(r) for r in result.mismatches["ref"].collect()] == [(1, "x", "X")]
+    summary = {r.metric: r.value for r in result.summary.collect()}
+    assert summary == {"source_rows": 3, "target_rows": 3, "missing_in_target": 1, "v_mismatches": 1, "ref_mismatches": 1}
+    assert {r.column_name for r in result.columns.collect()} == {"k2", "v", "ref"}
