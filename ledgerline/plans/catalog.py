@@ -108,4 +108,5 @@ QUERIES: dict[str, Query] = {
     "recon_status_mismatches": reconciliation.recon_status_mismatches,
     "settlement_extra_rows": reconciliation.settlement_extra_rows,
     "lookup_code_suggestions": enrichment.lookup_code_suggestions,
+    "dim_vs_target_current": history.dim_vs_target_current,
 }
