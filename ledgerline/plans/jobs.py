@@ -152,18 +152,21 @@ def apply_batch(
     out_dir: str,
     summary: bool = True,
     broadcast_rows: int = BROADCAST_BATCH_ROWS,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Merge one reduced batch into ``state`` and write the next state to
     ``out_dir/state`` (Parquet, never over its input) and, with ``summary``,
     the change summary to ``out_dir/summary``. Fails on NULL or repeated
     batch keys.
 
-    The batch is written first; when it holds at most ``broadcast_rows``
-    rows (counted from the written files) its keys are broadcast, so the
-    active rows of the history are not shuffled. A larger batch is merged
-    with a shuffle join."""
-    batch = _stage(spark, batch, f"{out_dir}/batch")
-    small = batch.count() <= broadcast_rows
+    Unless ``batch_rows`` says how many rows an already written batch holds,
+    the batch is written first and counted; when it holds at most
+    ``broadcast_rows`` rows its keys are broadcast, so the active rows of the
+    history are not shuffled. A larger batch is merged with a shuffle join."""
+    if batch_rows is None:
+        batch = _stage(spark, batch, f"{out_dir}/batch")
+        batch_rows = batch.count()
+    small = batch_rows <= broadcast_rows
     merged = scd2.scd2_merge(state, batch, KEYS, TRACKED, as_of, broadcast_batch=small)
     merged.write.mode("errorifexists").parquet(f"{out_dir}/state")
     if summary:
@@ -189,23 +192,30 @@ def run_replay_batches(
     ``as_of`` equal to its date, to the state the previous one left, starting
     from ``dim``; returns the final state.
 
-    Each step writes its state to a new folder ``step-<date>-<attempt>`` and
-    then records the date in ``applied/<date>``, a one-line file naming that
-    folder. Run again with the same ``out_dir`` after a stop, it resumes at
-    the first date not recorded, from the recorded state; a step that stopped
-    half-way is simply redone in a new attempt folder. The list of dates (one
-    per batch) is the only data on the driver.
+    All batches are first reduced to one row per (batch_date, trade_id) in
+    one pass and written, partitioned by date, to a new folder for this run;
+    each step reads its date's partition. Each step writes its state to a new folder
+    ``step-<date>-<attempt>`` and then records the date in
+    ``applied/<date>``, a one-line file naming that folder. Run again with the
+    same ``out_dir`` after a stop, it resumes at the first date not recorded,
+    from the recorded state; a step that stopped half-way is simply redone in
+    a new attempt folder. The row count per date (one per batch) is the only
+    data on the driver.
     """
-    dates = sorted(r[0] for r in batches.select("batch_date").distinct().collect() if r[0] is not None)
+    staged_path = f"{out_dir}/batches-{uuid.uuid4().hex[:8]}"
+    reduced_batch(batches).write.mode("errorifexists").partitionBy("batch_date").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    rows = {r["batch_date"]: r["count"] for r in staged.groupBy("batch_date").count().collect()}
     applied = set(list_names(spark, f"{out_dir}/applied"))
     state = dim
-    for day in dates:
+    for day in sorted(rows):
         record = f"{out_dir}/applied/{day.isoformat()}"
         if day.isoformat() in applied:
             state = spark.read.parquet(read_text(spark, record).strip())
             continue
         step = f"{out_dir}/step-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        state = apply_batch(spark, state, reduced_batch(batches, day), day, step, summary=False)
+        batch = staged.filter(F.col("batch_date") == F.lit(day)).select(*batches.columns)
+        state = apply_batch(spark, state, batch, day, step, summary=False, batch_rows=rows[day])
         write_text(spark, record, f"{step}/state\n")
     return state
 
