@@ -374,7 +374,9 @@ def start_scd2_batches(
         initial.write.mode("errorifexists").parquet(f"{root}/initial")
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{root}/staged/batch_id={batch_id}")
+        # Staged by micro-batch (replaced if it runs again) and by date, so a
+        # merge reads only its date's files.
+        rows.write.mode("overwrite").partitionBy("batch_date").parquet(f"{root}/staged/batch_id={batch_id}")
         staged = spark.read.schema(SCHEMAS["trade_batches"]).parquet(f"{root}/staged")
         _merge_ready(spark, root, staged, final=False, lateness_days=lateness_days)
 
