@@ -1,7 +1,8 @@
 """Embedded JSON documents: parse with a declared schema and flag gaps.
 
 ``from_json`` runs in the JVM, one pass per row, and reads only the declared
-fields. Text that is NULL or not one JSON object gives NULL in every field.
+fields. Text that is NULL or not one JSON object (truncated, not JSON, or
+followed by more text) gives NULL in every field.
 """
 
 from __future__ import annotations
@@ -31,7 +32,11 @@ def flatten_json(frame: DataFrame, column: str, schema: StructType | str) -> Dat
     ignored."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    parsed = F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"})
+    text = F.col(column)
+    # The parser stops after the first complete object; text that goes on
+    # after its closing brace is not one object and gives NULL fields.
+    whole = text.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    parsed = F.when(whole, F.from_json(text, schema, {"mode": "PERMISSIVE"}))
     out = []
     for name in frame.columns:
         if name == column:

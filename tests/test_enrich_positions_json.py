@@ -68,6 +68,7 @@ def test_flatten_json_edge_cases(spark):
         '{"counterparty":"CP2","settle',
         "counterparty=CP3",
         None,
+        '{"counterparty":"CP4"} trailing text',
     ]
     df = spark.createDataFrame(list(enumerate(texts)), "trade_id int, metadata_json string")
     flat = flatten.flag_missing(flatten.flatten_json(df, "metadata_json", TRADE_METADATA_SCHEMA), ["counterparty"])
@@ -80,6 +81,7 @@ def test_flatten_json_edge_cases(spark):
         (4, None, None, "MISSING_COUNTERPARTY"),
         (5, None, None, "MISSING_COUNTERPARTY"),
         (6, None, None, "MISSING_COUNTERPARTY"),
+        (7, None, None, "MISSING_COUNTERPARTY"),
     ]
     assert flat.columns == ["trade_id", "counterparty", "settlement_date", "currency", "broker_id", "data_quality_flag"]
-    assert flatten.quality_issues(flat).count() == 4
+    assert flatten.quality_issues(flat).count() == 5
