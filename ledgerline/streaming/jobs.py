@@ -261,10 +261,9 @@ def _write_cleaning(root: str, broadcast_rows: int = 2_000_000):
                 # Keep only the seen rows the micro-batch holds, scanning the
                 # seen rows against a broadcast of the micro-batch: no shuffle.
                 seen = seen.join(F.broadcast(counts.select(*EXTRACT_COLUMNS)), _same_rows(seen, counts), "left_semi")
-            seen = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in EXTRACT_COLUMNS]).withColumn("_seen", F.lit(True))
-            renamed = seen.select(*[F.col(f"_seen_{c}").alias(c) for c in EXTRACT_COLUMNS], "_seen")
-            marked = counts.join(renamed, _same_rows(counts, renamed), "left").select(
-                *[counts[c] for c in EXTRACT_COLUMNS], counts["_copies"], renamed["_seen"]
+            seen = seen.withColumn("_seen", F.lit(True))
+            marked = counts.join(seen, _same_rows(counts, seen), "left").select(
+                *[counts[c] for c in EXTRACT_COLUMNS], counts["_copies"], seen["_seen"]
             )
         else:
             marked = counts.withColumn("_seen", F.lit(None).cast("boolean"))
