@@ -87,40 +87,48 @@ def _sheet_part(archive: zipfile.ZipFile, sheet: str | None) -> str | None:
     return None
 
 
-def read_sheet_rows(content: bytes, sheet: str | None) -> list[list[str | bool | None]]:
+def iter_sheet_rows(content: bytes, sheet: str | None) -> Iterator[list[str | bool | None]]:
     """The rows of one sheet as lists of cell texts (booleans as bool), dense
-    by column, or an empty list when the workbook has no such sheet."""
+    by column; nothing when the workbook has no such sheet. The sheet is
+    parsed incrementally and each row is released once read, so memory stays
+    bounded by the shared strings and one row."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         part = _sheet_part(archive, sheet)
         if part is None:
-            return []
+            return
         shared: list[str] = []
         if "xl/sharedStrings.xml" in archive.namelist():
             strings = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in strings.iter(_q("si"))]
-        root = ElementTree.fromstring(archive.read(part))
-    rows = []
-    for row in root.iter(_q("row")):
-        cells: dict[int, str | bool | None] = {}
-        for position, cell in enumerate(row.iter(_q("c"))):
-            ref = cell.get("r")
-            col = _column_index(ref) if ref else position
-            kind = cell.get("t", "n")
-            value_node = cell.find(_q("v"))
-            raw = value_node.text if value_node is not None else None
-            if kind == "s":
-                value = shared[int(raw)] if raw is not None else None
-            elif kind == "inlineStr":
-                node = cell.find(_q("is"))
-                value = _text(node) if node is not None else None
-            elif kind == "b":
-                value = None if raw is None else raw.strip() == "1"
-            else:
-                value = raw
-            cells[col] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        with archive.open(part) as stream:
+            for _, row in ElementTree.iterparse(stream, events=("end",)):
+                if row.tag != _q("row"):
+                    continue
+                cells: dict[int, str | bool | None] = {}
+                for position, cell in enumerate(row.iter(_q("c"))):
+                    ref = cell.get("r")
+                    col = _column_index(ref) if ref else position
+                    kind = cell.get("t", "n")
+                    value_node = cell.find(_q("v"))
+                    raw = value_node.text if value_node is not None else None
+                    if kind == "s":
+                        value = shared[int(raw)] if raw is not None else None
+                    elif kind == "inlineStr":
+                        node = cell.find(_q("is"))
+                        value = _text(node) if node is not None else None
+                    elif kind == "b":
+                        value = None if raw is None else raw.strip() == "1"
+                    else:
+                        value = raw
+                    cells[col] = value
+                row.clear()
+                width = max(cells) + 1 if cells else 0
+                yield [cells.get(i) for i in range(width)]
+
+
+def read_sheet_rows(content: bytes, sheet: str | None) -> list[list[str | bool | None]]:
+    """All rows of one sheet (see :func:`iter_sheet_rows`)."""
+    return list(iter_sheet_rows(content, sheet))
 
 
 def _convert(value, data_type: DataType):
@@ -149,28 +157,34 @@ def _convert(value, data_type: DataType):
     return text
 
 
+CHUNK_ROWS = 10_000
+
+
 def _decoder(schema: StructType, sheet: str | None):
     names = [f.name for f in schema.fields]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = read_sheet_rows(bytes(content), sheet)
-                if not rows:
+                rows = iter_sheet_rows(bytes(content), sheet)
+                first = next(rows, None)
+                if first is None:
                     continue
-                header = [str(h).strip() if h is not None else None for h in rows[0]]
-                position = {name: header.index(name) if name in header else None for name in names}
+                header = [str(h).strip() if h is not None else None for h in first]
+                position = [header.index(n) if n in header else None for n in names]
                 records = []
-                for row in rows[1:]:
+                for row in rows:
                     if not any(v not in (None, "") for v in row):
                         continue
                     records.append(
                         [
-                            _convert(row[position[f.name]] if position[f.name] is not None
-                                     and position[f.name] < len(row) else None, f.dataType)
-                            for f in schema.fields
+                            _convert(row[i] if i is not None and i < len(row) else None, f.dataType)
+                            for i, f in zip(position, schema.fields)
                         ]
                     )
+                    if len(records) == CHUNK_ROWS:
+                        yield pd.DataFrame.from_records(records, columns=names)
+                        records = []
                 if records:
                     yield pd.DataFrame.from_records(records, columns=names)
 
