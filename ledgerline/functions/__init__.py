@@ -1,0 +1 @@
+"""Column expressions and report helpers shared by the operators."""
