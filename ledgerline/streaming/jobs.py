@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -218,59 +218,29 @@ EXTRACT_COLUMNS = ["trade_id", "commodity", "amount", "trade_date", "desk_id"]
 EXTRACT_TEXT = "trade_id string, commodity string, amount string, trade_date string, desk_id string"
 
 
-def _same_rows(left: DataFrame, right: DataFrame) -> Column:
-    """Equality of the five extract columns, NULL equal to NULL."""
-    cond = None
-    for c in EXTRACT_COLUMNS:
-        same = left[c].eqNullSafe(right[c])
-        cond = same if cond is None else cond & same
-    return cond
-
-
-def _write_cleaning(root: str, broadcast_rows: int = 2_000_000):
+def _write_cleaning(root: str):
     """The ``foreachBatch`` step of the streaming cleaner.
 
-    Per micro-batch ``n``: count the copies of each distinct row; look the
-    distinct rows up in ``seen`` (rows first met in micro-batches before
-    ``n``, equal in all five columns, NULL equal to NULL); a row met for the
-    first time sends one copy through the amount and date tests and its other
-    copies to the quarantine as duplicates, a row met before sends all its
-    copies there. New distinct rows are then added to ``seen``. Every output
-    of micro-batch ``n`` goes to a ``batch_id=n`` folder that a re-run of the
-    micro-batch replaces, so a restart repeats nothing.
-
-    The lookup is a join of the micro-batch's distinct rows with the rows
-    seen so far (an insert-only merge), all in the JVM. When the micro-batch
-    has at most ``broadcast_rows`` distinct rows (counted from their written
-    files) it is broadcast and the seen rows are only scanned, not shuffled.
+    Each micro-batch holds every row read (``_first`` false) and, from the
+    streaming deduplication, the first copy of each distinct row never met in
+    an earlier micro-batch (``_first`` true). Per distinct row: a row met for
+    the first time sends one copy through the amount and date tests and its
+    other copies to the quarantine as duplicates; a row met before sends all
+    its copies there. Every output of micro-batch ``n`` goes to a
+    ``batch_id=n`` folder that a re-run of the micro-batch replaces, so a
+    restart repeats nothing.
     """
 
     def write(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        counted = f"{root}/_counts/batch_id={batch_id}"
-        cleaning.distinct_with_copies(rows.select(*EXTRACT_COLUMNS)).write.mode("overwrite").parquet(counted)
-        counts = spark.read.parquet(counted)
-        seen_path = f"{root}/seen"
-        if path_exists(spark, seen_path):
-            seen = (
-                spark.read.schema(f"{EXTRACT_TEXT}, batch_id long").parquet(seen_path)
-                .filter(F.col("batch_id") < batch_id)
-                .select(*EXTRACT_COLUMNS)
-            )
-            if counts.count() <= broadcast_rows:
-                # Keep only the seen rows the micro-batch holds, scanning the
-                # seen rows against a broadcast of the micro-batch: no shuffle.
-                seen = seen.join(F.broadcast(counts.select(*EXTRACT_COLUMNS)), _same_rows(seen, counts), "left_semi")
-            seen = seen.withColumn("_seen", F.lit(True))
-            marked = counts.join(seen, _same_rows(counts, seen), "left").select(
-                *[counts[c] for c in EXTRACT_COLUMNS], counts["_copies"], seen["_seen"]
-            )
-        else:
-            marked = counts.withColumn("_seen", F.lit(None).cast("boolean"))
-        staged = f"{root}/_marked/batch_id={batch_id}"
-        marked.write.mode("overwrite").parquet(staged)
+        counts = rows.groupBy(*EXTRACT_COLUMNS).agg(
+            F.count_if(~F.col("_first")).alias("_copies"),
+            F.count_if(F.col("_first")).alias("_new"),
+        )
+        staged = f"{root}/_counts/batch_id={batch_id}"
+        counts.write.mode("overwrite").parquet(staged)
         marked = spark.read.parquet(staged)
-        is_new = F.col("_seen").isNull()
+        is_new = F.col("_new") > 0
         first = cleaning.classify(marked.filter(is_new).select(*EXTRACT_COLUMNS), numeric=["amount"], required=["trade_date"])
         duplicates = marked.select(
             F.explode(
@@ -285,7 +255,6 @@ def _write_cleaning(root: str, broadcast_rows: int = 2_000_000):
         )
         rejected = first.filter(F.col("_step").isNotNull()).select(*EXTRACT_COLUMNS, F.col("_step").alias("reject_step"))
         rejected.unionByName(duplicates).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-        marked.filter(is_new).select(*EXTRACT_COLUMNS).write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
 
     return write
 
@@ -293,9 +262,18 @@ def _write_cleaning(root: str, broadcast_rows: int = 2_000_000):
 def start_clean_extract(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Clean the streamed extract into ``root/clean`` and quarantine every
     rejected row in ``root/quarantine`` with its reject_step; a row repeating
-    one of an earlier micro-batch is a duplicate. See :func:`_write_cleaning`."""
+    one of an earlier micro-batch is a duplicate.
+
+    Which rows are new is kept by Spark's streaming deduplication over all
+    five columns (one state entry per distinct row, in the checkpoint), so a
+    micro-batch costs in proportion to its own size. The stream is read once
+    as it is and once deduplicated, in one query, so both halves of every
+    micro-batch cover the same rows. See :func:`_write_cleaning`.
+    """
     text = raw.select(*[F.col(c).cast("string") for c in EXTRACT_COLUMNS])
-    writer = text.writeStream.option("checkpointLocation", checkpoint)
+    firsts = text.dropDuplicates(EXTRACT_COLUMNS)
+    both = text.withColumn("_first", F.lit(False)).unionByName(firsts.withColumn("_first", F.lit(True)))
+    writer = both.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.foreachBatch(_write_cleaning(root)).start()
 
