@@ -316,7 +316,8 @@ def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool,
     its state to a new folder and then records the date in ``applied/``."""
     from ledgerline.plans.jobs import apply_batch
 
-    dates = sorted(r[0] for r in staged.select("batch_date").distinct().collect() if r[0] is not None)
+    rows = {r["batch_date"]: r["count"] for r in staged.groupBy("batch_date").count().collect() if r["batch_date"]}
+    dates = sorted(rows)
     if not dates:
         return
     horizon = dates[-1] - dt.timedelta(days=lateness_days)
@@ -326,7 +327,8 @@ def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool,
         if last is not None and day <= last:
             continue
         step = f"{root}/step-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        state = apply_batch(spark, state, reduced_batch(staged, day), day, step, summary=False)
+        # The staged rows of the date bound the reduced batch's size.
+        state = apply_batch(spark, state, reduced_batch(staged, day), day, step, summary=False, batch_rows=rows[day])
         write_text(spark, f"{root}/applied/{day.isoformat()}", f"{step}/state\n")
         last = day
 
