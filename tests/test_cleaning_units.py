@@ -8,6 +8,8 @@ from collections import Counter
 from decimal import Decimal as D
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from ledgerline.functions.numbers import parse_decimal
 from ledgerline.operators import cleaning
@@ -106,3 +108,41 @@ def test_typed_cleaning_keeps_padding(spark):
     )
     got = [tuple(r) for r in cleaning.clean_typed_records(df, ["amount", "trade_date"], ["commodity"]).collect()]
     assert got == [(1, " COPPER ", D("1.00"), day)]
+
+
+def _python_amount(text):
+    """A plain-Python statement of the amount rule, for comparison."""
+    import re
+    import unicodedata
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    if text is None or text in cleaning.NULL_TOKENS:
+        return None
+    stripped = text.strip()
+    digits = "".join(str(unicodedata.decimal(c)) if not c.isascii() and unicodedata.decimal(c, None) is not None else c
+                     for c in stripped)
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", digits):
+        return None
+    try:
+        value = Decimal(digits)
+        if value.adjusted() > 40:
+            return None
+        value = value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return value if abs(value) < Decimal(10) ** 16 else None
+
+
+amount_texts = st.one_of(
+    st.none(),
+    st.sampled_from(list(cleaning.NULL_TOKENS) + ["abc", "1,000", "$5", " 12.5 ", "1e3", "-0.005", "٣٫٥", "１２.３４"]),
+    st.from_regex(r"[ ]?[+-]?[0-9١٢३７]{0,20}(\.[0-9]{0,4})?([eE][+-]?[0-9]{1,2})?[ ]?", fullmatch=True),
+)
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(amount_texts, min_size=1, max_size=30))
+def test_amount_rule_matches_a_plain_statement(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r.v for r in df.select(parse_decimal(df.s).alias("v")).collect()]
+    assert got == [_python_amount(t) for t in texts]
