@@ -46,7 +46,7 @@ def _written(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
 def _stage(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
     """Write an intermediate result as Parquet and read it back."""
     frame.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def run_reconcile_trades(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def apply_batch(
     merged.write.mode("errorifexists").parquet(f"{out_dir}/state")
     if summary:
         write_csv(scd2.scd2_summary(state, batch, KEYS, TRACKED), f"{out_dir}/summary")
-    return spark.read.parquet(f"{out_dir}/state")
+    return spark.read.schema(merged.schema).parquet(f"{out_dir}/state")
 
 
 def run_scd2_merge(spark: SparkSession, data_dir: str, out_dir: str, batch_date: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
@@ -203,15 +203,16 @@ def run_replay_batches(
     data on the driver.
     """
     staged_path = f"{out_dir}/batches-{uuid.uuid4().hex[:8]}"
-    reduced_batch(batches).write.mode("errorifexists").partitionBy("batch_date").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    reduced = reduced_batch(batches)
+    reduced.write.mode("errorifexists").partitionBy("batch_date").parquet(staged_path)
+    staged = spark.read.schema(reduced.schema).parquet(staged_path)
     rows = {r["batch_date"]: r["count"] for r in staged.groupBy("batch_date").count().collect()}
     applied = set(list_names(spark, f"{out_dir}/applied"))
     state = dim
     for day in sorted(rows):
         record = f"{out_dir}/applied/{day.isoformat()}"
         if day.isoformat() in applied:
-            state = spark.read.parquet(read_text(spark, record).strip())
+            state = spark.read.schema(dim.schema).parquet(read_text(spark, record).strip())
             continue
         step = f"{out_dir}/step-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
         batch = staged.filter(F.col("batch_date") == F.lit(day)).select(*batches.columns)

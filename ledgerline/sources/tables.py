@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TRADE_COLUMNS = (
     "trade_id bigint, trade_ref string, commodity string, commodity_code string, "
@@ -65,3 +66,14 @@ def column_names(name: str) -> list[str]:
     """Column names of a declared table, in order."""
     parts = re.split(r",\s*(?![^()]*\))", SCHEMAS[name])
     return [part.strip().split(" ")[0] for part in parts]
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Parquet written by a job or stream at ``path``, with its schema; an
+    empty table when nothing has been written there yet (a stream that has
+    not produced a micro-batch)."""
+    from ledgerline.session import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

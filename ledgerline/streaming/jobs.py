@@ -27,7 +27,7 @@ from ledgerline.plans.history import reduced_batch
 from ledgerline.plans.metadata import flattened_metadata
 from ledgerline.plans.versions import CHURN_COLUMNS
 from ledgerline.session import list_names, path_exists, read_text, work_dir, write_text
-from ledgerline.sources.tables import SCHEMAS, read_table
+from ledgerline.sources.tables import SCHEMAS, read_table, read_written
 from ledgerline.streaming import upserts
 from ledgerline.streaming.sources import stream_table
 
@@ -142,7 +142,7 @@ def stream_recon_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target streamed to the end; source trades that never arrived."""
     root = work_dir(spark, "stream_recon_missing")
     start_arrivals(stream_table(spark, data_dir, "tgt_trades"), f"{root}/arrived", f"{root}/checkpoint").awaitTermination()
-    arrivals = spark.read.schema("trade_id bigint").parquet(f"{root}/arrived")
+    arrivals = read_written(spark, f"{root}/arrived", "trade_id bigint")
     return not_arrived(read_table(spark, data_dir, "src_trades"), arrivals)
 
 
@@ -187,11 +187,9 @@ def start_mismatch_alerts(
 def stream_mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target streamed against the source; every amount alert raised."""
     root = work_dir(spark, "stream_mismatch_alerts")
-    start_mismatch_alerts(
-        stream_table(spark, data_dir, "tgt_trades"), read_table(spark, data_dir, "src_trades"),
-        f"{root}/alerts", f"{root}/checkpoint",
-    ).awaitTermination()
-    return spark.read.parquet(f"{root}/alerts")
+    target, source = stream_table(spark, data_dir, "tgt_trades"), read_table(spark, data_dir, "src_trades")
+    start_mismatch_alerts(target, source, f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
+    return read_written(spark, f"{root}/alerts", mismatch_alerts(target, source).schema)
 
 
 # JSON metadata ----------------------------------------------------------------------
@@ -208,8 +206,9 @@ def start_flatten(metadata: DataFrame, table: str, checkpoint: str, available_no
 def stream_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata streamed to the end; the flattened table."""
     root = work_dir(spark, "stream_json_flatten")
-    start_flatten(stream_table(spark, data_dir, "trade_metadata"), f"{root}/flattened", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/flattened")
+    metadata = stream_table(spark, data_dir, "trade_metadata")
+    start_flatten(metadata, f"{root}/flattened", f"{root}/checkpoint").awaitTermination()
+    return read_written(spark, f"{root}/flattened", flattened_metadata(metadata).schema)
 
 
 # Cleaning of the extract ------------------------------------------------------------
@@ -239,7 +238,7 @@ def _write_cleaning(root: str):
         )
         staged = f"{root}/_counts/batch_id={batch_id}"
         counts.write.mode("overwrite").parquet(staged)
-        marked = spark.read.parquet(staged)
+        marked = spark.read.schema(counts.schema).parquet(staged)
         is_new = F.col("_new") > 0
         first = cleaning.classify(marked.filter(is_new).select(*EXTRACT_COLUMNS), numeric=["amount"], required=["trade_date"])
         duplicates = marked.select(
@@ -281,13 +280,13 @@ def start_clean_extract(raw: DataFrame, root: str, checkpoint: str, available_no
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
     """All clean rows written so far."""
     schema = "trade_id string, commodity string, amount decimal(18,2), trade_date string, desk_id string, batch_id long"
-    return spark.read.schema(schema).parquet(f"{root}/clean").drop("batch_id")
+    return read_written(spark, f"{root}/clean", schema).drop("batch_id")
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
     """All rejected rows written so far, with reject_step."""
     schema = f"{EXTRACT_TEXT}, reject_step string, batch_id long"
-    return spark.read.schema(schema).parquet(f"{root}/quarantine").drop("batch_id")
+    return read_written(spark, f"{root}/quarantine", schema).drop("batch_id")
 
 
 def stream_clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,13 +299,17 @@ def stream_clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 # Type 2 merges per batch date -------------------------------------------------------
 
 
+# Columns of the type 2 history the streamed merges maintain.
+HISTORY = SCHEMAS["dim_trades"]
+
+
 def _current_state(spark: SparkSession, root: str) -> tuple[DataFrame, dt.date | None]:
     """The history after the last recorded merge, and that merge's date."""
     applied = list_names(spark, f"{root}/applied")
     if not applied:
-        return spark.read.parquet(f"{root}/initial"), None
+        return spark.read.schema(HISTORY).parquet(f"{root}/initial"), None
     last = max(applied)
-    return spark.read.parquet(read_text(spark, f"{root}/applied/{last}").strip()), dt.date.fromisoformat(last)
+    return spark.read.schema(HISTORY).parquet(read_text(spark, f"{root}/applied/{last}").strip()), dt.date.fromisoformat(last)
 
 
 def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool, lateness_days: int = 0) -> None:
@@ -366,7 +369,7 @@ def start_scd2_batches(
 
 def finish_scd2_batches(spark: SparkSession, root: str) -> DataFrame:
     """Merge every staged date not merged yet and return the history."""
-    staged = spark.read.schema(SCHEMAS["trade_batches"]).parquet(f"{root}/staged")
+    staged = read_written(spark, f"{root}/staged", SCHEMAS["trade_batches"])
     _merge_ready(spark, root, staged, final=True)
     return _current_state(spark, root)[0]
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.functions.columns import as_list
+from ledgerline.sources.tables import read_written
 
 BATCH = "batch_id"
 
@@ -58,7 +59,7 @@ def read_upserts(spark: SparkSession, table: str, keys: str | Iterable[str], sch
     """The current row of every key of the upsert log at ``table``: the one
     written by the highest batch id. ``schema`` gives the row columns."""
     keys = as_list(keys)
-    log = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(table)
+    log = read_written(spark, table, StructType([*schema.fields, StructField(BATCH, LongType())]))
     others = [f.name for f in schema.fields if f.name not in keys and f.name != BATCH]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), F.col(BATCH)).alias("_row")
@@ -71,5 +72,6 @@ def read_upserts(spark: SparkSession, table: str, keys: str | Iterable[str], sch
 
 def compact(spark: SparkSession, table: str, keys: str | Iterable[str], schema: StructType, target: str) -> DataFrame:
     """Fold the upsert log into a plain Parquet table at ``target``."""
-    read_upserts(spark, table, keys, schema).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    current = read_upserts(spark, table, keys, schema)
+    current.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(current.schema).parquet(target)

@@ -149,3 +149,14 @@ def test_a_rerun_micro_batch_lands_once(spark):
     write(second, 1)  # the micro-batch runs again after a failure
     got = sorted(tuple(r) for r in upserts.read_upserts(spark, f"{out}/t", "k", first.schema).collect())
     assert got == [(1, "a"), (2, "c")]
+
+
+def test_empty_streams_give_empty_results(spark, odd):
+    feed = Feed(odd, "trade_versions")
+    out = tempfile.mkdtemp(prefix="ledgerline-out-")
+    streaming.start_latest_versions(feed.stream(spark), f"{out}/t", f"{out}/ck").awaitTermination()
+    assert streaming.latest_versions_table(spark, f"{out}/t").count() == 0
+    raw = Feed(odd, "raw_trade_extract")
+    streaming.start_clean_extract(raw.stream(spark), out, f"{out}/ck2").awaitTermination()
+    assert streaming.clean_table(spark, out).count() == 0
+    assert streaming.quarantine_table(spark, out).count() == 0
