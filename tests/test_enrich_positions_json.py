@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from decimal import Decimal as D
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from ledgerline.operators import enrich, flatten, positions
 from ledgerline.operators.flatten import TRADE_METADATA_SCHEMA
 
@@ -85,3 +88,60 @@ def test_flatten_json_edge_cases(spark):
     ]
     assert flat.columns == ["trade_id", "counterparty", "settlement_date", "currency", "broker_id", "data_quality_flag"]
     assert flatten.quality_issues(flat).count() == 5
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    pairs=st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.integers(-10**15, 10**15).map(lambda c: D(c).scaleb(-2))),
+            st.one_of(st.none(), st.integers(-2**31, 2**31 - 1)),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_lots_round_half_away_from_zero_exactly(spark, pairs):
+    from decimal import ROUND_HALF_UP, localcontext
+
+    from ledgerline.functions.numbers import divide_half_up
+
+    df = spark.createDataFrame(pairs, "amount decimal(18,2), lot_size int")
+    got = [r.v for r in df.select(divide_half_up(df.amount, df.lot_size).alias("v")).collect()]
+
+    def expected(amount, lot):
+        if amount is None or lot is None or lot == 0:
+            return None
+        with localcontext() as ctx:
+            ctx.prec = 60
+            value = (amount / D(lot)).quantize(D("0.01"), rounding=ROUND_HALF_UP)
+        return value if abs(value) < D(10) ** 16 else None
+
+    assert got == [expected(a, lot) for a, lot in pairs]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["A", "B", None]),
+            st.sampled_from(["BUY", "SELL", "buy", None]),
+            st.one_of(st.none(), st.integers(-10**7, 10**7).map(lambda c: D(c).scaleb(-2))),
+        ),
+        max_size=30,
+    )
+)
+def test_net_positions_match_a_plain_statement(spark, rows):
+    df = spark.createDataFrame(rows, "commodity string, direction string, amount decimal(18,2)")
+    got = {r.commodity: (r.gross_buy, r.gross_sell, r.net_position, r.status)
+           for r in positions.net_positions(df, ["commodity"], limit=50000).collect()}
+    want = {}
+    for commodity, direction, amount in rows:
+        buy, sell, net = want.get(commodity, (D(0), D(0), D(0)))[:3]
+        if amount is not None:
+            buy += amount if direction == "BUY" else 0
+            sell += amount if direction == "SELL" else 0
+            net += amount if direction == "BUY" else -amount
+        want[commodity] = (buy, sell, net)
+    want = {k: (b, s, n, "BREACHED" if n > 50000 else "OK") for k, (b, s, n) in want.items()}
+    assert got == want
