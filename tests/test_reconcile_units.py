@@ -5,6 +5,9 @@ from __future__ import annotations
 
 from decimal import Decimal as D
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from ledgerline.operators import reconcile
 
 SCHEMA = "k bigint, k2 string, v decimal(18,2), ref string"
@@ -81,3 +84,26 @@ def test_reconcile_tables_bundle(spark):
     summary = {r.metric: r.value for r in result.summary.collect()}
     assert summary == {"source_rows": 3, "target_rows": 3, "missing_in_target": 1, "v_mismatches": 1, "ref_mismatches": 1}
     assert {r.column_name for r in result.columns.collect()} == {"k2", "v", "ref"}
+
+
+side = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(1, 6)), st.sampled_from([D("1.00"), D("2.00"), None])),
+    max_size=15,
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(src_rows=side, tgt_rows=side)
+def test_reconciliation_matches_a_plain_statement(spark, src_rows, tgt_rows):
+    src = spark.createDataFrame([(k, None, v, f"s{i}") for i, (k, v) in enumerate(src_rows)], SCHEMA)
+    tgt = spark.createDataFrame([(k, None, v, f"t{i}") for i, (k, v) in enumerate(tgt_rows)], SCHEMA)
+    target_keys = {k for k, _ in tgt_rows if k is not None}
+    missing = sorted(f"s{i}" for i, (k, _) in enumerate(src_rows) if k not in target_keys)
+    pairs = [(k, a, b) for k, a in src_rows for k2, b in tgt_rows
+             if k is not None and k == k2 and a is not None and b is not None and a != b]
+    assert sorted(r.ref for r in reconcile.missing_rows(src, tgt, "k").collect()) == missing
+    got_pairs = [(r.k, r.source_v, r.target_v) for r in reconcile.value_mismatches(src, tgt, "k", "v").collect()]
+    assert sorted(got_pairs) == sorted(pairs)
+    summary = {r.metric: r.value for r in reconcile.reconciliation_summary(src, tgt, "k", "v").collect()}
+    assert summary == {"source_rows": len(src_rows), "target_rows": len(tgt_rows),
+                       "missing_in_target": len(missing), "v_mismatches": len(pairs)}
