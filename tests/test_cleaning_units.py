@@ -146,3 +146,39 @@ def test_amount_rule_matches_a_plain_statement(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r.v for r in df.select(parse_decimal(df.s).alias("v")).collect()]
     assert got == [_python_amount(t) for t in texts]
+
+
+extract_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["1", "2", None]),
+        st.sampled_from(["Zinc", "ZINC", None]),
+        st.sampled_from(["10.00", "N/A", "abc", " 5 ", "", None]),
+        st.sampled_from(["2024-01-02", "", "  ", None]),
+        st.just("D1"),
+    ),
+    max_size=25,
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=extract_rows)
+def test_cleaning_accounts_for_every_row(spark, rows):
+    df = spark.createDataFrame(rows, RAW)
+    clean = [tuple(r) for r in cleaning.clean_records(df, upper=["commodity"], **RULES).collect()]
+    rejects = [tuple(r) for r in cleaning.rejected_rows(df, **RULES).collect()]
+    report = {r.step: (r.rows_left, r.rows_removed) for r in cleaning.drop_report(df, **RULES).collect()}
+    assert len(clean) + len(rejects) == len(rows)
+    steps = Counter(r[-1] for r in rejects)
+    assert report["total"] == (len(clean), len(rows) - len(clean))
+    for step in cleaning.STEPS:
+        assert report[step][1] == steps.get(step, 0)
+    want_clean = Counter()
+    for row in set(rows):
+        trade_id, commodity, amount, trade_date, desk = row
+        value = _python_amount(amount)
+        if value is not None and trade_date not in (None, ""):
+            want_clean[(trade_id, commodity.upper() if commodity else commodity, value, trade_date, desk)] += 1
+    assert Counter(clean) == want_clean
+    assert Counter(r[:5] for r in rejects) + Counter(set(rows)) == Counter(rows) + Counter(
+        r for r in set(rows) if _python_amount(r[2]) is None or r[3] in (None, "")
+    )
