@@ -109,4 +109,5 @@ QUERIES: dict[str, Query] = {
     "settlement_extra_rows": reconciliation.settlement_extra_rows,
     "lookup_code_suggestions": enrichment.lookup_code_suggestions,
     "dim_vs_target_current": history.dim_vs_target_current,
+    "version_time_ties": versions.version_time_ties,
 }

@@ -64,3 +64,12 @@ def late_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
+
+
+def version_time_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades with several distinct versions stamped with the same
+    updated_at, where the newest version is decided by version_id alone;
+    one row per (trade_id, updated_at) with the number of distinct versions."""
+    log = read_table(spark, data_dir, "trade_versions").filter(F.col("updated_at").isNotNull())
+    per_time = log.groupBy("trade_id", "updated_at").agg(F.count_distinct("version_id").alias("versions"))
+    return per_time.filter(F.col("versions") > 1)
