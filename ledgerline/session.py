@@ -48,7 +48,8 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return folder
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The cluster file system holding ``path``, and ``path`` as its path object."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -56,7 +57,7 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system the cluster uses."""
-    fs, hadoop_path = _fs(spark, path)
+    fs, hadoop_path = filesystem(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
@@ -64,7 +65,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of folder ``path``, leaving out hidden and
     bookkeeping files (names starting with ``.`` or ``_``); empty when the
     folder does not exist."""
-    fs, hadoop_path = _fs(spark, path)
+    fs, hadoop_path = filesystem(spark, path)
     if not fs.exists(hadoop_path):
         return []
     names = (status.getPath().getName() for status in fs.listStatus(hadoop_path))
@@ -103,7 +104,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create the small file ``path`` holding ``text``; an existing file is an error."""
-    fs, hadoop_path = _fs(spark, path)
+    fs, hadoop_path = filesystem(spark, path)
     stream = fs.create(hadoop_path, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
@@ -113,7 +114,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of the small file ``path``."""
-    fs, hadoop_path = _fs(spark, path)
+    fs, hadoop_path = filesystem(spark, path)
     jvm = spark.sparkContext._jvm
     stream = fs.open(hadoop_path)
     try:

@@ -43,7 +43,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ledgerline.session import ship_package
+from ledgerline.session import filesystem, ship_package
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -199,9 +199,12 @@ def read_xlsx(
 ) -> DataFrame:
     """Rows of sheet ``sheet`` (the first sheet when None) of every workbook
     matching ``path_glob``, typed by ``schema``. Workbooks without the sheet
-    contribute no rows."""
+    contribute no rows, and a pattern matching no file gives an empty table."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
+    fs, pattern = filesystem(spark, path_glob)
+    if not fs.globStatus(pattern):
+        return spark.createDataFrame([], schema)
     ship_package(spark)
     files = spark.read.format("binaryFile").load(path_glob).select("content")
     return files.mapInPandas(_decoder(schema, sheet), schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import _fs
+from ledgerline.session import filesystem
 from ledgerline.sources.tables import SCHEMAS, table_path
 
 
@@ -17,7 +17,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, hadoop_path = _fs(spark, path)
+    fs, hadoop_path = filesystem(spark, path)
     if fs.getFileStatus(hadoop_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", hadoop_path.getName()).parquet(str(hadoop_path.getParent()))

@@ -136,3 +136,8 @@ def test_workbook_dates_and_flags(spark):
         (dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 6, 0, 0), True),
         (None, None, False),
     ]
+
+
+def test_workbook_glob_matching_nothing(spark):
+    empty = read_xlsx(spark, f"{_scratch()}/*.xlsx", "trade_id bigint")
+    assert empty.count() == 0 and empty.columns == ["trade_id"]
