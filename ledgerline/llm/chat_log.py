@@ -26,7 +26,7 @@ from ledgerline.session import ship_package
 
 #: What stands before and after the text of a turn, by role.
 TURNS = {
-    "system": ("<s><<SYS>>", "<</SYS>></s>"),
+    "system": ("<s>[SYS]", "[/SYS]</s>"),
     "user": ("<s>[INST] ", " [/INST]</s>"),
     "assistant": ("<s>", "</s>"),
 }
@@ -36,10 +36,10 @@ OTHER_TURN = ("<s>[ROLE]{role}[/ROLE]", "</s>")
 TRAINED_ROLE = "assistant"
 
 #: A control string, or one already escaped, up to where the backslash goes.
-_CONTROL = re.compile(r"([<\[])(\\*)(?=/?s>|<?/?SYS>>|/?INST\]|/?ROLE\])")
-_ESCAPED = re.compile(r"([<\[])\\(\\*)(?=/?s>|<?/?SYS>>|/?INST\]|/?ROLE\])")
+_CONTROL = re.compile(r"([<\[])(\\*)(?=/?s>|/?(?:SYS|INST|ROLE)\])")
+_ESCAPED = re.compile(r"([<\[])\\(\\*)(?=/?s>|/?(?:SYS|INST|ROLE)\])")
 _TURN = re.compile(
-    r"<s>(?:<<SYS>>(?P<system>.*?)<</SYS>>|\[INST\] (?P<user>.*?) \[/INST\]"
+    r"<s>(?:\[SYS\](?P<system>.*?)\[/SYS\]|\[INST\] (?P<user>.*?) \[/INST\]"
     r"|\[ROLE\](?P<role>.*?)\[/ROLE\](?P<other>.*?)|(?P<assistant>.*?))</s>",
     re.DOTALL,
 )

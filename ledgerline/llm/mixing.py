@@ -41,6 +41,11 @@ class Stretch:
     start: int
     slots: list[int]
 
+    def slot(self, block: int, period: int) -> int:
+        """The slot of a block, counted from the stretch's first period."""
+        turn = block - self.first
+        return turn // self.share * period + self.slots[turn % self.share]
+
 
 def whole_shares(weights: dict, period: int = PERIOD) -> dict:
     """Weights as whole parts of ``period``, at least one each."""
@@ -109,8 +114,9 @@ def mix_sources(
     """Give every row of ``docs`` its place in the mix.
 
     Returns ``row`` (the caller's row as a struct), ``stream`` (its source, or
-    NULL for those without a weight of their own), ``block``, ``slot`` and
-    ``turn``, which orders the rows of a slot. All rows are kept; a source that
+    NULL for those without a weight of their own), ``block``, ``slot``,
+    ``turn``, which orders the rows of a slot, and ``progress``, the share of
+    all slots before this one. All rows are kept; a source that
     runs out leaves its share to the rest. The order within a source is a
     random one by identifier. NULL texts count as empty; repeated rows stand
     side by side; an empty table gives an empty result.
@@ -137,9 +143,9 @@ def mix_sources(
     lengths = {row[0]: -(-row[1] // block_chars) for row in totals.groupBy("stream").agg(F.sum("total")).collect()}
 
     spark = docs.sparkSession
-    plan = [
-        (s.source, s.first, s.last, s.share, s.start, s.slots) for s in stretches(lengths, weights, period)
-    ]
+    found = stretches(lengths, weights, period)
+    plan = [(s.source, s.first, s.last, s.share, s.start, s.slots) for s in found]
+    end = max((period * s.start + s.slot(s.last, period) for s in found), default=0) + 1
     schedule = spark.createDataFrame(
         plan, "for_stream string, first long, last long, share int, start long, slots array<int>"
     )
@@ -150,7 +156,18 @@ def mix_sources(
     due = F.col("stream").eqNullSafe(F.col("for_stream")) & F.col("block").between(F.col("first"), F.col("last"))
     turn = F.col("block") - F.col("first")
     slot = (F.col("start") + F.floor(turn / F.col("share"))) * period + F.get("slots", (turn % F.col("share")).cast("int"))
-    return blocks.join(F.broadcast(schedule), due).select("row", "stream", "block", slot.alias("slot"), "turn")
+    return blocks.join(F.broadcast(schedule), due).select(
+        "row", "stream", "block", slot.alias("slot"), "turn", (slot / end).alias("progress")
+    )
+
+
+def in_mixed_order(docs: DataFrame, weights: dict | None = None) -> DataFrame:
+    """All rows of ``docs`` in the order of the mix, which the files keep when
+    they are written. Slots hold equal volumes of text, so equal numbers of
+    them make even partitions without a look at the data."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at = F.floor(F.col("progress") * partitions).cast("int")
+    return mix_sources(docs, weights).repartitionById(partitions, at).sortWithinPartitions("slot", "turn").select("row.*")
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:
