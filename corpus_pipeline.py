@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.exact_copies import drop_exact_copies
-from ledgerline.llm.mixing import mix_sources
+from ledgerline.llm.mixing import in_mixed_order
 from ledgerline.llm.near_copies import drop_near_copies
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality_rules import keep_good_documents
@@ -36,8 +36,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents in the order of the mix, which the files keep."""
-    mixed = mix_sources(docs).repartitionByRange("slot", "turn").sortWithinPartitions("slot", "turn")
-    return mixed.select("row.*")
+    return in_mixed_order(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
