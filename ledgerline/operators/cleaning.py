@@ -55,13 +55,18 @@ def _required_ok(frame: DataFrame, required: Sequence[str]) -> Column:
     return ok
 
 
+def _upper(text: Column) -> Column:
+    """Upper case by Unicode rules, whatever the locale of the cluster."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def _typed(frame: DataFrame, numeric: Sequence[str], upper: Sequence[str], numeric_type: str) -> list[Column]:
     out = []
     for name in frame.columns:
         if name in numeric:
             out.append(parse_decimal(F.col(name).cast("string"), numeric_type).alias(name))
         elif name in upper:
-            out.append(F.upper(F.col(name)).alias(name))
+            out.append(_upper(F.col(name)).alias(name))
         else:
             out.append(F.col(name))
     return out

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerline.functions.columns import as_list
 
@@ -32,11 +32,12 @@ def flatten_json(frame: DataFrame, column: str, schema: StructType | str) -> Dat
     ignored."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    text = F.col(column)
-    # The parser stops after the first complete object; text that goes on
-    # after its closing brace is not one object and gives NULL fields.
-    whole = text.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    parsed = F.when(whole, F.from_json(text, schema, {"mode": "PERMISSIVE"}))
+    # The parser stops after the first complete object, so the text is parsed
+    # as the only element of an array: more text after it breaks the array.
+    listed = F.concat(F.lit("["), F.col(column), F.lit("]"))
+    found = F.from_json(listed, ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = F.col(column).rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(found) == 1)
+    parsed = F.when(whole, F.get(found, F.lit(0)))
     out = []
     for name in frame.columns:
         if name == column:

@@ -35,6 +35,7 @@ QUERIES: dict[str, Query] = {
     "recon_null_safe_mismatches": reconciliation.recon_null_safe_mismatches,
     "recon_summary": reconciliation.recon_summary,
     "recon_after_dedup": reconciliation.recon_after_dedup,
+    "settlement_after_dedup": reconciliation.settlement_after_dedup,
     "recon_column_mismatch_counts": reconciliation.recon_column_mismatch_counts,
     "top_amount_mismatches": reconciliation.top_amount_mismatches,
     "settlement_missing_rows": reconciliation.settlement_missing_rows,
@@ -89,6 +90,7 @@ QUERIES: dict[str, Query] = {
     "double_load_job": jobs.double_load_job,
     "json_flatten_job": jobs.json_flatten_job,
     "scd2_merge_job": jobs.scd2_merge_job,
+    "scd2_null_safe_merge_job": jobs.scd2_null_safe_merge_job,
     "rowcount_validation_job": jobs.rowcount_validation_job,
     "migration_validation_job": jobs.migration_validation_job,
     "scd2_replay_batches": jobs.scd2_replay_batches,

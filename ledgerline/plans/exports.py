@@ -15,4 +15,4 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = lookup_enrich(spark, data_dir)
     folder = work_dir(spark, "csv_sink")
     write_csv(enriched, folder, mode="overwrite")
-    return read_csv(spark, folder, enriched.schema)
+    return read_csv(spark, folder, enriched.schema, multi_line=True)

@@ -2,10 +2,10 @@
 
 Each ``run_*`` function takes the folder of input tables and a new output
 folder, writes its outputs there as headed CSV (see
-:mod:`ledgerline.sources.csv`) and returns its main result read back from
-what it wrote, so later actions never recompute the job. Intermediate results
-used by several outputs are written once as Parquet and read back, which
-both shares the work and cuts the lineage.
+:mod:`ledgerline.sources.csv`) and returns its main result. That result, and
+intermediate ones used by several outputs, are first written as Parquet and
+read back: later actions never recompute the job, and text with line breaks
+and fractions of a second come back as they were. CSV is exported from them.
 
 The functions named after the jobs take only the session and the input
 folder and write under a new folder of the session's checkpoint root (see
@@ -17,11 +17,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerline.functions.columns import count_metric, union_all
+from ledgerline.functions.columns import count_metric, metric_rows, union_all
 from ledgerline.operators import cleaning, duplicates, enrich, reconcile, scd2
 from ledgerline.operators.positions import net_positions
 from ledgerline.operators.validate import validate_row_counts, validation_failures
@@ -29,18 +31,20 @@ from ledgerline.operators.versions import version_churn
 from ledgerline.plans.enrichment import enriched_trades
 from ledgerline.plans.history import KEYS, TRACKED, reduced_batch
 from ledgerline.plans.metadata import flattened_metadata
-from ledgerline.plans.migration import migration_check
+from ledgerline.plans.migration import check_clean, clean_source, enrich_clean
 from ledgerline.plans.positions import LIMIT
 from ledgerline.plans.versions import CHURN_COLUMNS
 from ledgerline.session import list_names, read_text, work_dir, write_text
-from ledgerline.sources.csv import read_csv, write_csv, write_named_csv
+from ledgerline.sources.csv import write_csv, write_named_csv
 from ledgerline.sources.tables import column_names, read_table
 
 
 def _written(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` as headed CSV to ``path`` and read it back with its schema."""
-    write_csv(frame, path)
-    return read_csv(spark, path, frame.schema)
+    """Write ``frame`` as Parquet beside ``path``, export it as headed CSV to
+    ``path`` and return what was written as Parquet."""
+    staged = _stage(spark, frame, f"{path}.parquet")
+    write_csv(staged, path)
+    return staged
 
 
 def _stage(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
@@ -56,14 +60,10 @@ def run_reconcile_trades(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     """
     src = read_table(spark, data_dir, "src_trades")
     tgt = read_table(spark, data_dir, "tgt_trades")
-    write_csv(reconcile.missing_rows(src, tgt, "trade_id"), f"{out_dir}/missing")
-    write_csv(
-        reconcile.value_mismatches(src, tgt, "trade_id", "amount", carry=["trade_ref"]),
-        f"{out_dir}/mismatches",
+    missing = _written(spark, reconcile.missing_rows(src, tgt, "trade_id"), f"{out_dir}/missing")
+    mismatches = _written(
+        spark, reconcile.value_mismatches(src, tgt, "trade_id", "amount", carry=["trade_ref"]), f"{out_dir}/mismatches"
     )
-    missing = read_csv(spark, f"{out_dir}/missing", src.schema)
-    mismatches = read_csv(spark, f"{out_dir}/mismatches", "trade_id bigint, trade_ref string, "
-                          "source_amount decimal(18,2), target_amount decimal(18,2), difference decimal(19,2)")
     summary = union_all(
         [
             count_metric(src, "source_rows"),
@@ -105,8 +105,7 @@ def run_clean_extract(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 def run_net_positions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Positions per commodity, written ordered by net position, largest first."""
     positions = net_positions(read_table(spark, data_dir, "src_trades"), ["commodity"], limit=LIMIT)
-    write_csv(positions, f"{out_dir}/positions")
-    return read_csv(spark, f"{out_dir}/positions", positions.schema).orderBy(F.col("net_position").desc())
+    return _written(spark, positions, f"{out_dir}/positions").orderBy(F.col("net_position").desc())
 
 
 def run_enrich_trades(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -122,7 +121,7 @@ def run_double_load(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     fails when a trade id occurs twice in what was written."""
     tgt = read_table(spark, data_dir, "tgt_trades")
     deduped = _written(spark, duplicates.keep_first(tgt, "trade_id", "loaded_at"), f"{out_dir}/deduped")
-    write_csv(duplicates.removed_duplicates(tgt, "trade_id", "loaded_at"), f"{out_dir}/removed")
+    write_csv(tgt.exceptAll(deduped), f"{out_dir}/removed")
     write_csv(duplicates.duplicate_keys(tgt, "trade_id"), f"{out_dir}/duplicate_keys")
     write_csv(duplicates.dedup_summary(tgt, "trade_id"), f"{out_dir}/summary")
     repeated = duplicates.duplicate_keys(deduped, "trade_id").limit(1).count()
@@ -140,46 +139,66 @@ def run_json_flatten(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     return written
 
 
-# Largest change batch whose keys are broadcast to every task in a merge.
-BROADCAST_BATCH_ROWS = 2_000_000
+@dataclass(frozen=True)
+class History:
+    """A type 2 history kept in parts: closed rows, in files that no merge
+    reads or writes again, and the active rows after the last merge."""
 
+    closed: DataFrame
+    active: DataFrame
 
-def apply_batch(
+    @classmethod
+    def of(cls, table: DataFrame) -> History:
+        return cls(scd2.closed_rows(table), scd2.current_rows(table))
+
+    def after(self, path: str) -> History:
+        """The history after the merge written to ``path``."""
+        schema = StructType([*self.active.schema.fields, StructField("change_type", StringType()), StructField("change", StringType())])
+        merged = self.active.sparkSession.read.schema(schema).parquet(path)
+        expired, columns = F.col("change") == scd2.EXPIRED, self.active.columns
+        return History(
+            self.closed.union(merged.filter(expired).select(*columns)), merged.filter(~expired).select(*columns)
+        )
+
+    @property
+    def table(self) -> DataFrame:
+        return self.closed.union(self.active)
+
+
+def apply_batch(history: History, batch: DataFrame, as_of: dt.date, path: str, null_safe: bool = False) -> History:
+    """Merge one reduced batch into ``history`` and write the active rows and
+    the rows just closed to the new folder ``path``, apart from each other.
+    Fails on NULL or repeated batch keys, and on two active rows for a key."""
+    merged = scd2.merge_active(history.active, batch, KEYS, TRACKED, as_of, null_safe)
+    merged.write.mode("errorifexists").partitionBy("change").parquet(path)
+    return history.after(path)
+
+
+def run_scd2_merge(
     spark: SparkSession,
-    state: DataFrame,
-    batch: DataFrame,
-    as_of: dt.date,
+    data_dir: str,
     out_dir: str,
-    summary: bool = True,
-    broadcast_rows: int = BROADCAST_BATCH_ROWS,
-    batch_rows: int | None = None,
+    batch_date: dt.date = dt.date(2024, 7, 1),
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Merge one reduced batch into ``state`` and write the next state to
-    ``out_dir/state`` (Parquet, never over its input) and, with ``summary``,
-    the change summary to ``out_dir/summary``. Fails on NULL or repeated
-    batch keys.
-
-    Unless ``batch_rows`` says how many rows an already written batch holds,
-    the batch is written first and counted; when it holds at most
-    ``broadcast_rows`` rows its keys are broadcast, so the active rows of the
-    history are not shuffled. A larger batch is merged with a shuffle join."""
-    if batch_rows is None:
-        batch = _stage(spark, batch, f"{out_dir}/batch")
-        batch_rows = batch.count()
-    small = batch_rows <= broadcast_rows
-    merged = scd2.scd2_merge(state, batch, KEYS, TRACKED, as_of, broadcast_batch=small)
-    merged.write.mode("errorifexists").parquet(f"{out_dir}/state")
-    if summary:
-        write_csv(scd2.scd2_summary(state, batch, KEYS, TRACKED), f"{out_dir}/summary")
-    return spark.read.schema(merged.schema).parquet(f"{out_dir}/state")
-
-
-def run_scd2_merge(spark: SparkSession, data_dir: str, out_dir: str, batch_date: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
     """Apply the batch of ``batch_date`` (reduced to one row per key) to the
-    history with ``as_of`` equal to that date."""
-    dim = read_table(spark, data_dir, "dim_trades")
+    history with ``as_of`` equal to that date. Writes ``state/`` and, counted
+    from it, ``summary/``."""
+    before = History.of(read_table(spark, data_dir, "dim_trades"))
     batch = reduced_batch(read_table(spark, data_dir, "trade_batches"), batch_date)
-    return apply_batch(spark, dim, batch, batch_date, out_dir)
+    after = apply_batch(before, batch, batch_date, f"{out_dir}/state", null_safe)
+    rows = spark.read.schema("change_type string, change string").parquet(f"{out_dir}/state")
+    opened, kept = F.col("change") == scd2.OPENED, F.col("change") == scd2.KEPT
+    counts = rows.agg(
+        F.count_if(opened & (F.col("change_type") == scd2.NEW)).alias("new_keys"),
+        F.count_if(opened & (F.col("change_type") == scd2.CHANGED)).alias("changed_keys"),
+        F.count_if(kept & (F.col("change_type") == scd2.UNCHANGED)).alias("unchanged_keys"),
+        F.count_if(F.col("change") == scd2.EXPIRED).alias("expired_rows"),
+        (F.count_if(kept) + F.lit(before.closed.count())).alias("preserved_rows"),
+        (F.count(F.lit(1)) + F.lit(before.closed.count())).alias("total_rows"),
+    )
+    write_csv(metric_rows(counts, counts.columns), f"{out_dir}/summary")
+    return after.table
 
 
 def run_replay_batches(
@@ -194,31 +213,35 @@ def run_replay_batches(
 
     All batches are first reduced to one row per (batch_date, trade_id) in
     one pass and written, partitioned by date, to a new folder for this run;
-    each step reads its date's partition. Each step writes its state to a new folder
-    ``step-<date>-<attempt>`` and then records the date in
-    ``applied/<date>``, a one-line file naming that folder. Run again with the
-    same ``out_dir`` after a stop, it resumes at the first date not recorded,
-    from the recorded state; a step that stopped half-way is simply redone in
-    a new attempt folder. The row count per date (one per batch) is the only
-    data on the driver.
+    each step reads its date's partition. Each step writes its active and newly
+    closed rows to a new folder ``step-<date>-<attempt>`` and then records the
+    date in ``applied/<date>``, a one-line file naming that folder. Run again
+    with the same ``out_dir`` after a stop, it resumes at the first date not
+    recorded; a step that stopped half-way is simply redone in a new attempt
+    folder. The batch dates are the only data on the driver.
     """
     staged_path = f"{out_dir}/batches-{uuid.uuid4().hex[:8]}"
     reduced = reduced_batch(batches)
     reduced.write.mode("errorifexists").partitionBy("batch_date").parquet(staged_path)
     staged = spark.read.schema(reduced.schema).parquet(staged_path)
-    rows = {r["batch_date"]: r["count"] for r in staged.groupBy("batch_date").count().collect()}
-    applied = set(list_names(spark, f"{out_dir}/applied"))
-    state = dim
-    for day in sorted(rows):
-        record = f"{out_dir}/applied/{day.isoformat()}"
-        if day.isoformat() in applied:
-            state = spark.read.schema(dim.schema).parquet(read_text(spark, record).strip())
+    days = sorted(r["batch_date"] for r in staged.select("batch_date").distinct().collect())
+    return merge_days(History.of(dim), days, staged, out_dir).table
+
+
+def merge_days(history: History, days: list[dt.date], reduced: DataFrame, out_dir: str) -> History:
+    """Merge the batches of ``days``, skipping to the last one that
+    ``out_dir/applied`` records."""
+    spark = reduced.sparkSession
+    applied = list_names(spark, f"{out_dir}/applied")
+    for name in applied:
+        history = history.after(read_text(spark, f"{out_dir}/applied/{name}").strip())
+    for day in days:
+        if applied and day.isoformat() <= applied[-1]:
             continue
         step = f"{out_dir}/step-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        batch = staged.filter(F.col("batch_date") == F.lit(day)).select(*batches.columns)
-        state = apply_batch(spark, state, batch, day, step, summary=False, batch_rows=rows[day])
-        write_text(spark, record, f"{step}/state\n")
-    return state
+        history = apply_batch(history, reduced.filter(F.col("batch_date") == F.lit(day)), day, step)
+        write_text(spark, f"{out_dir}/applied/{day.isoformat()}", f"{step}\n")
+    return history
 
 
 def scd2_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,19 +275,21 @@ def run_rowcount_validation(
 
 def run_migration_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Writes ``enriched/``, ``unmatched/``, ``missing/``, ``mismatches/`` and
-    ``report.csv``. The source is cleaned and enriched once; every other
-    output is derived from the written enriched table."""
+    ``report.csv``. The source is cleaned once and staged; every other output
+    is derived from what was written."""
     source = read_table(spark, data_dir, "src_trades")
     target = read_table(spark, data_dir, "tgt_trades")
     lookup = read_table(spark, data_dir, "commodity_codes")
-    first = migration_check(source, target, lookup)
-    enriched = _written(spark, first.enriched, f"{out_dir}/enriched")
-    check = migration_check(source, target, lookup, enriched=enriched)
-    write_csv(check.unmatched, f"{out_dir}/unmatched")
-    write_csv(check.missing, f"{out_dir}/missing")
-    write_csv(check.mismatches, f"{out_dir}/mismatches")
-    write_named_csv(spark, check.report, f"{out_dir}/report.csv")
-    return read_csv(spark, f"{out_dir}/report.csv", "metric string, value bigint")
+    clean = _stage(spark, clean_source(source), f"{out_dir}/_clean")
+    enriched = _written(spark, enrich_clean(clean, lookup), f"{out_dir}/enriched")
+    check = check_clean(clean, target, lookup, enriched)
+    check = replace(
+        check,
+        **{name: _written(spark, getattr(check, name), f"{out_dir}/{name}") for name in ("unmatched", "missing", "mismatches")},
+    )
+    report = _stage(spark, check.report, f"{out_dir}/_report")
+    write_named_csv(spark, report, f"{out_dir}/report.csv")
+    return report
 
 
 def reconcile_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,6 +332,12 @@ def scd2_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scd2_merge(spark, data_dir, work_dir(spark, "scd2_merge"))
 
 
+def scd2_null_safe_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``scd2_merge_job``, but an amount or status that becomes NULL, or
+    stops being NULL, is recorded as a change."""
+    return run_scd2_merge(spark, data_dir, work_dir(spark, "scd2_null_safe_merge"), null_safe=True)
+
+
 # Migrated tables validated by row count: name -> (source table, target table).
 MIGRATED_TABLES = {"trades": ("src_trades", "tgt_trades"), "settlements": ("src_settlements", "tgt_settlements")}
 

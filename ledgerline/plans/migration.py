@@ -64,22 +64,28 @@ def enrich_clean(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     return enrich.with_lots(joined).select(*ENRICHED_COLUMNS)
 
 
-def migration_check(
-    source: DataFrame,
+def check_clean(
+    clean: DataFrame,
     target: DataFrame,
     lookup: DataFrame,
-    enriched: DataFrame | None = None,
+    enriched: DataFrame,
+    key: str = "trade_id",
+    value: str = "amount",
+    code: str = "commodity_code",
 ) -> MigrationCheck:
+    """Reconcile ``enriched`` with ``target`` on ``key`` and ``value``, and find
+    the rows of ``clean`` whose ``code`` the ``lookup`` lacks."""
+    unmatched = enrich.unmatched_references(clean, lookup, code)
+    missing = reconcile.missing_rows(enriched, target, key)
+    mismatches = reconcile.value_mismatches(enriched, target, key, value)
+    return MigrationCheck(clean, enriched, unmatched, missing, mismatches, target)
+
+
+def migration_check(source: DataFrame, target: DataFrame, lookup: DataFrame) -> MigrationCheck:
     """Clean and enrich ``source``, then reconcile the enriched rows with
-    ``target`` on trade_id and amount. Pass ``enriched`` to reuse an enriched
-    table already written."""
+    ``target`` on trade_id and amount."""
     clean = clean_source(source)
-    if enriched is None:
-        enriched = enrich_clean(clean, lookup)
-    unmatched = enrich.unmatched_references(clean, lookup, "commodity_code")
-    missing = reconcile.missing_rows(enriched, target, "trade_id")
-    mismatches = reconcile.value_mismatches(enriched, target, "trade_id", "amount")
-    return MigrationCheck(clean, enriched, unmatched, missing, mismatches, target)
+    return check_clean(clean, target, lookup, enrich_clean(clean, lookup))
 
 
 def _check(spark: SparkSession, data_dir: str) -> MigrationCheck:

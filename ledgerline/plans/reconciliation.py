@@ -63,6 +63,15 @@ def recon_after_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.value_mismatches(src, first, "trade_id", "amount", carry=["trade_ref"])
 
 
+def settlement_after_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlement amount mismatches after the target is reduced to one row per
+    settlement_id, the one with the smallest amount (NULL last)."""
+    src = read_table(spark, data_dir, "src_settlements")
+    tgt = read_table(spark, data_dir, "tgt_settlements").select("settlement_id", "amount")
+    kept = keep_first(tgt, "settlement_id", "amount")
+    return reconcile.value_mismatches(src, kept, "settlement_id", "amount", carry=["trade_id"])
+
+
 def recon_column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shared column, matched pairs that disagree and pairs of NULL against a value."""
     src, tgt = _trades(spark, data_dir)

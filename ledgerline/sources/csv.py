@@ -3,7 +3,7 @@
 The dialect: comma separated, a header row, fields quoted with ``"`` and
 inner quotes doubled (so JSON text survives), NULL as an unquoted empty
 field and the empty string as ``""``, white space kept, dates
-``yyyy-MM-dd`` and timestamps ``yyyy-MM-dd HH:mm:ss``.
+``yyyy-MM-dd`` and timestamps ``yyyy-MM-dd HH:mm:ss`` with microseconds.
 
 Reading takes a declared schema, all text, or inferred types. Inference
 costs an extra pass over the data and is fragile (one ``N/A`` makes a number
@@ -26,8 +26,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "multiLine": "false",
 }
 

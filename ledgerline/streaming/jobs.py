@@ -303,37 +303,24 @@ def stream_clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTORY = SCHEMAS["dim_trades"]
 
 
-def _current_state(spark: SparkSession, root: str) -> tuple[DataFrame, dt.date | None]:
-    """The history after the last recorded merge, and that merge's date."""
-    applied = list_names(spark, f"{root}/applied")
-    if not applied:
-        return spark.read.schema(HISTORY).parquet(f"{root}/initial"), None
-    last = max(applied)
-    return spark.read.schema(HISTORY).parquet(read_text(spark, f"{root}/applied/{last}").strip()), dt.date.fromisoformat(last)
+# Days a change row may arrive after the first rows of a later batch date.
+LATENESS_DAYS = 5
 
 
-def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool, lateness_days: int = 0) -> None:
+def _merge_ready(spark: SparkSession, root: str, staged: DataFrame, final: bool, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Merge, in date order, every staged batch date after the last merged one
     that is complete: a later date more than ``lateness_days`` after it has
-    begun to arrive, or the stream has ended (``final``). Each merge writes
-    its state to a new folder and then records the date in ``applied/``."""
-    from ledgerline.plans.jobs import apply_batch
-
-    rows = {r["batch_date"]: r["count"] for r in staged.groupBy("batch_date").count().collect() if r["batch_date"]}
-    dates = sorted(rows)
-    if not dates:
-        return
-    horizon = dates[-1] - dt.timedelta(days=lateness_days)
-    ready = dates if final else [d for d in dates if d < horizon]
-    state, last = _current_state(spark, root)
-    for day in ready:
-        if last is not None and day <= last:
-            continue
-        step = f"{root}/step-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        # The staged rows of the date bound the reduced batch's size.
-        state = apply_batch(spark, state, reduced_batch(staged, day), day, step, summary=False, batch_rows=rows[day])
-        write_text(spark, f"{root}/applied/{day.isoformat()}", f"{step}/state\n")
-        last = day
+    begun to arrive, or the stream has ended (``final``). Returns the history.
+    Only dates not merged yet are read."""
+    from ledgerline.plans.jobs import History, merge_days
+
+    applied = list_names(spark, f"{root}/applied")
+    if applied:
+        staged = staged.filter(F.col("batch_date") > F.lit(applied[-1]).cast("date"))
+    dates = sorted(r["batch_date"] for r in staged.select("batch_date").distinct().collect() if r["batch_date"])
+    ready = dates if final else [d for d in dates if d < dates[-1] - dt.timedelta(days=lateness_days)]
+    initial = History.of(spark.read.schema(HISTORY).parquet(f"{root}/initial"))
+    return merge_days(initial, ready, reduced_batch(staged), root).table
 
 
 def start_scd2_batches(
@@ -342,7 +329,7 @@ def start_scd2_batches(
     root: str,
     checkpoint: str,
     available_now: bool = True,
-    lateness_days: int = 0,
+    lateness_days: int = LATENESS_DAYS,
 ) -> StreamingQuery:
     """Stage streamed batch rows and merge each batch date once, in date
     order, as soon as it is complete: a date is complete when a date more
@@ -369,9 +356,7 @@ def start_scd2_batches(
 
 def finish_scd2_batches(spark: SparkSession, root: str) -> DataFrame:
     """Merge every staged date not merged yet and return the history."""
-    staged = read_written(spark, f"{root}/staged", SCHEMAS["trade_batches"])
-    _merge_ready(spark, root, staged, final=True)
-    return _current_state(spark, root)[0]
+    return _merge_ready(spark, root, read_written(spark, f"{root}/staged", SCHEMAS["trade_batches"]), final=True)
 
 
 def stream_scd2_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,3 +182,16 @@ def test_cleaning_accounts_for_every_row(spark, rows):
     assert Counter(r[:5] for r in rejects) + Counter(set(rows)) == Counter(rows) + Counter(
         r for r in set(rows) if _python_amount(r[2]) is None or r[3] in (None, "")
     )
+
+
+def test_upper_case_ignores_the_locale(spark):
+    frame = spark.createDataFrame([("silver é",), ("straße",), (None,)], "commodity string")
+    locale = spark.sparkContext._jvm.java.util.Locale
+    before = locale.getDefault()
+    try:
+        locale.setDefault(locale.forLanguageTag("tr"))
+        found = cleaning.clean_typed_records(frame, required=[], upper=["commodity"])
+        assert {r.commodity for r in found.collect()} == {"SILVER É", "STRASSE", None}
+    finally:
+        locale.setDefault(before)
+    assert found.schema["commodity"].dataType.simpleString() == "string"

@@ -145,3 +145,11 @@ def test_net_positions_match_a_plain_statement(spark, rows):
         want[commodity] = (buy, sell, net)
     want = {k: (b, s, n, "BREACHED" if n > 50000 else "OK") for k, (b, s, n) in want.items()}
     assert got == want
+
+
+def test_text_that_is_not_one_json_object_gives_nulls(spark):
+    # Damaged and doubled documents, made up for the test.
+    texts = ['{"counterparty":"A"} {"x":1}', '{"counterparty":"D"} junk }', "{'counterparty':'B'}", ' {"counterparty":"C"}\n']
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    found = flatten.flatten_json(frame, "t", flatten.TRADE_METADATA_SCHEMA).orderBy("i").collect()
+    assert [r.counterparty for r in found] == [None, None, None, "C"]

@@ -3,9 +3,11 @@ and replaying the change batches matches merging them one by one in SQL."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from ledgerline.plans import jobs
 from ledgerline.plans.cleaning import clean_rejects
 from ledgerline.plans.history import scd2_merge
 from ledgerline.sources.csv import read_csv
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import SCHEMAS, read_table
 from support import duck_connection
 
 
@@ -80,6 +82,37 @@ def test_migration_job_writes_report_file(spark, small):
         assert os.path.isdir(f"{out}/{name}")
 
 
+def test_migration_job_counts_on_worked_rows(spark):
+    """Five source rows: one repeated, one without amount, one not in the
+    target, one with another amount and one with an unknown code."""
+    data = _out()
+    day, at = dt.date(2024, 1, 2), dt.datetime(2024, 1, 3, 4, 5, 6, 789)
+
+    def trade(i, amount, code="CU", ref="R"):
+        return (i, ref, "copper", code, amount, "BUY", "d1", day, "NEW", at)
+
+    source = [trade(1, Decimal(10)), trade(1, Decimal(10)), trade(2, None), trade(3, Decimal(3)), trade(4, Decimal(4)), trade(5, Decimal(5), "XX", "two\nlines")]
+    target = [trade(1, Decimal(10)), trade(4, Decimal(5)), trade(5, Decimal(5), "XX"), trade(9, Decimal(1))]
+    for name, rows in (("src_trades", source), ("tgt_trades", target), ("commodity_codes", [("CU", "Copper", 25, "USD")])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{data}/{name}.parquet")
+    report = {r.metric: r.value for r in jobs.run_migration_validation(spark, data, f"{data}/out").collect()}
+    assert report == {"total_source_rows": 4, "total_target_rows": 4, "missing_in_target": 1,
+                      "amount_mismatches": 1, "unmatched_commodity_codes": 1}
+    kept = jobs.run_double_load(spark, data, f"{data}/loads")
+    assert {r.loaded_at for r in kept.collect()} == {at}
+    assert "two\nlines" in {r.trade_ref for r in spark.read.parquet(f"{data}/out/enriched.parquet").collect()}
+
+
+def test_merges_leave_closed_rows_alone(spark, small):
+    out = _out()
+    jobs.run_replay_batches(spark, read_table(spark, small, "dim_trades"), read_table(spark, small, "trade_batches"), out)
+    steps = [n for n in os.listdir(out) if n.startswith("step-")]
+    closed = sum(spark.read.parquet(f"{out}/{s}").filter("not is_current").count() for s in steps)
+    final = jobs.run_replay_batches(spark, read_table(spark, small, "dim_trades"), read_table(spark, small, "trade_batches"), out)
+    before = read_table(spark, small, "dim_trades").filter("not is_current").count()
+    assert final.filter("not is_current").count() == before + closed  # each closed once, never rewritten
+
+
 def test_rowcount_job_reads_two_locations(spark, small):
     out = _out()
     report = jobs.run_rowcount_validation(spark, small, small, out, jobs.MIGRATED_TABLES)

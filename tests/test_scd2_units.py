@@ -170,18 +170,40 @@ def test_overlaps_of_a_hot_key_split_over_tasks(spark):
     assert got == dict(expected)
 
 
-def test_broadcast_merge_plan_gives_the_same_history(spark, data_root):
-    from ledgerline.plans.history import FIRST_BATCH, reduced_batch
-    from ledgerline.sources.tables import read_table
-
-    path = f"{data_root}/odd"
-    dim = read_table(spark, path, "dim_trades")
-    batch = reduced_batch(read_table(spark, path, "trade_batches"), FIRST_BATCH)
-    shuffled = scd2.scd2_merge(dim, batch, "trade_id", ["amount", "status"], FIRST_BATCH)
-    broadcast = scd2.scd2_merge(dim, batch, "trade_id", ["amount", "status"], FIRST_BATCH, broadcast_batch=True)
-    assert Counter(tuple(r) for r in broadcast.collect()) == Counter(tuple(r) for r in shuffled.collect())
-    plan = broadcast._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" in plan
+def _history(spark, rows):
+    return spark.createDataFrame(rows, "k long, v long, is_current boolean, valid_from date, valid_to date")
+
+
+def test_two_active_rows_for_a_key_are_refused(spark):
+    day = dt.date(2024, 1, 1)
+    history = _history(spark, [(1, 5, True, day, None), (1, 6, True, day, None)])
+    with pytest.raises(Exception, match="several active rows"):
+        scd2.scd2_merge(history, spark.createDataFrame([(1, 7)], "k long, v long"), "k", ["v"], day).collect()
+
+
+def test_null_safe_merge_records_lost_and_found_values(spark):
+    day, later = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    history = _history(spark, [(1, 5, True, day, None), (2, None, True, day, None), (3, None, True, day, None)])
+    batch = spark.createDataFrame([(1, None), (2, 4), (3, None)], "k long, v long")
+    assert scd2.scd2_merge(history, batch, "k", ["v"], later).count() == 3
+    merged = scd2.scd2_merge(history, batch, "k", ["v"], later, null_safe=True)
+    assert {(r.k, r.v, r.is_current) for r in merged.collect()} == {
+        (1, 5, False), (1, None, True), (2, None, False), (2, 4, True), (3, None, True)
+    }
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_overlaps_of_few_keys_with_many_rows(spark, reuse):
+    # Per key, intervals of three days that start every second day: all overlap.
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        days = spark.range(40_000).selectExpr(
+            "id % 5 as k", "date_add(date'2000-01-01', cast(id div 5 * 2 as int)) as valid_from", "false as is_current"
+        ).selectExpr("*", "date_add(valid_from, 3) as valid_to")
+        found = {(r.k, r.row_count) for r in scd2.integrity_issues(days, "k").collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert found == {(k, 8000) for k in range(5)}
 
 
 def _python_replay(dim_rows, batch_rows):

@@ -15,7 +15,7 @@ from ledgerline.operators import cleaning, duplicates, reconcile
 from ledgerline.plans.jobs import run_replay_batches
 from ledgerline.plans.metadata import flattened_metadata
 from ledgerline.plans.versions import latest_version, version_churn
-from ledgerline.sources.tables import read_table, table_path
+from ledgerline.sources.tables import SCHEMAS, read_table, table_path
 from ledgerline.streaming import jobs as streaming
 from ledgerline.streaming.sources import stream_table
 
@@ -131,6 +131,21 @@ def test_scd2_batches(spark, odd):
     assert bag(streaming.finish_scd2_batches(spark, out)) == bag(final)
 
 
+def test_late_change_rows_are_merged(spark, data_root):
+    # The table as stored has rows of earlier dates after later ones.
+    stored = pq.read_table(f"{data_root}/sf0.001/trade_batches.parquet")
+    out = tempfile.mkdtemp(prefix="ledgerline-out-")
+    step = -(-stored.num_rows // 6)
+    dim = read_table(spark, f"{data_root}/sf0.001", "dim_trades")
+    for part in range(6):
+        os.makedirs(f"{out}/in", exist_ok=True)
+        pq.write_table(stored.slice(part * step, step), f"{out}/in/part-{part}.parquet")
+        stream = spark.readStream.schema(SCHEMAS["trade_batches"]).parquet(f"{out}/in")
+        streaming.start_scd2_batches(stream, dim, out, f"{out}/ck").awaitTermination()
+    replay = run_replay_batches(spark, dim, read_table(spark, f"{data_root}/sf0.001", "trade_batches"), f"{out}/replay")
+    assert bag(streaming.finish_scd2_batches(spark, out)) == bag(replay)
+
+
 def pq_field_equals(table, name, value):
     import pyarrow.compute as pc
 
