@@ -2,10 +2,10 @@
 
 Texts are dealt to shards. The characters that precede a shard's sorted
 suffixes are its transform. Shards are merged without comparing suffixes again:
-an interleave says, for each place in the merged order, which shard it comes
-from. Each round reads the transforms in the order of the interleave and sorts
-it, stably, by the characters read, which puts it right for one more character
-of the suffixes. Places that no round tells apart share that long a prefix.
+an interleave says, for each place in the merged order, which shard's suffix
+stands there. Each round reads the transforms in the order of the interleave and
+sorts it, stably, by the characters read, two at a time, which puts it right for
+two more characters of the suffixes. Places that no round tells apart share that long a prefix.
 """
 
 from __future__ import annotations
@@ -13,18 +13,29 @@ from __future__ import annotations
 import numpy as np
 
 #: Texts in a shard.
-SHARD_TEXTS = 512
+SHARD_TEXTS = 2048
+
+
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Equal numbers for equal keys, rising with them, and how many there are."""
+    order = np.argsort(keys)
+    ordered, ranks = keys[order], np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+    return ranks, int(ranks[order[-1]]) + 1
 
 
 def _sorted_places(symbols: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The places of a shard in the order of the circular texts that start
     there, by doubling the length compared."""
-    ranks, ahead, compared = symbols.astype(np.int64), following, 1
-    while compared < 2 * len(symbols):
-        pairs = ranks * (int(ranks.max()) + 1) + ranks[ahead]
-        values, ranks = np.unique(pairs, return_inverse=True)
+    keys, ahead, compared = np.zeros(len(symbols), np.int64), np.arange(len(symbols)), 7
+    for _ in range(compared):
+        keys, ahead = (keys << 8) | symbols[ahead], following[ahead]
+    ranks, distinct = _ranks(keys)
+    while distinct < len(symbols) and compared < 2 * len(symbols):
+        before = distinct
+        ranks, distinct = _ranks(ranks * distinct + ranks[ahead])
         ahead, compared = ahead[ahead], compared * 2
-        if len(values) == len(symbols) or compared > 1 << 20:
+        if distinct == before:
             break
     return np.argsort(ranks, kind="stable")
 
@@ -32,39 +43,36 @@ def _sorted_places(symbols: np.ndarray, following: np.ndarray) -> np.ndarray:
 def repeated_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where strings of ``length`` bytes that occur more than once start.
 
-    Returns the text, the offset and a class number of each such place; places
+    ``texts`` are UTF-8, which never has the byte 255. Returns the text, the offset and a class number of each such place; places
     of a class hold the same string."""
     ends = np.cumsum([len(text) + 1 for text in texts])
     starts = ends - np.array([len(text) + 1 for text in texts])
-    symbols = np.zeros(int(ends[-1]), np.uint16)
+    symbols = np.zeros(int(ends[-1]), np.uint8)
     for text, start in zip(texts, starts, strict=True):
-        symbols[start : start + len(text)] = np.frombuffer(text, np.uint8).astype(np.uint16) + 1
+        symbols[start : start + len(text)] = np.frombuffer(text, np.uint8) + 1
     following, previous = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
     following[ends - 1], previous[starts] = starts, ends - 1
 
-    places, shards = [], []
-    for number, at in enumerate(range(0, len(texts), SHARD_TEXTS)):
+    places = []
+    for at in range(0, len(texts), SHARD_TEXTS):
         low, high = int(starts[at]), int(ends[min(at + SHARD_TEXTS, len(texts)) - 1])
-        order = _sorted_places(symbols[low:high], following[low:high] - low)
-        places.append(order + low)
-        shards.append(np.full(len(order), number, np.uint16))
-    place, interleave = np.concatenate(places), np.concatenate(shards)
-    transforms = symbols[previous[place]]
+        places.append(_sorted_places(symbols[low:high], following[low:high] - low) + low)
+    place = np.concatenate(places)
+    back = np.empty_like(place)
+    back[place] = np.arange(len(place))
+    back = back[previous[place]]
+    transform = symbols[previous[place]]
+    pairs, twice = transform[back].astype(np.uint16) << 8 | transform, back[back]
 
-    classes = np.zeros(len(place), np.int64)
-    read = np.empty_like(transforms)
-    for _ in range(length):
-        read[np.argsort(interleave, kind="stable")] = transforms
-        order = np.argsort(read, kind="stable")
-        ordered, before = read[order], classes[order]
+    interleave, classes = np.arange(len(place)), np.zeros(len(place), np.int64)
+    for read, step in [(transform, back)] * (length % 2) + [(pairs, twice)] * (length // 2):
+        symbol = read[interleave]
+        order = np.argsort(symbol, kind="stable")
+        ordered, before = symbol[order], classes[order]
         new = (ordered[1:] != ordered[:-1]) | (before[1:] != before[:-1])
-        classes = np.concatenate([[0], np.cumsum(new)])
-        interleave = interleave[order]
-        if classes[-1] == len(classes) - 1:
-            break
-
-    merged = np.empty_like(place)
-    merged[np.argsort(interleave, kind="stable")] = place
+        np.cumsum(new, out=classes[1:])
+        interleave = step[interleave[order]]
+    merged = place[interleave]
     text = np.searchsorted(ends, merged, side="right")
     offset = merged - starts[text]
     whole = ends[text] - 1 - merged >= length
