@@ -80,8 +80,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Code that runs Python on executors (``mapInPandas``) refers to functions
     of this package. When the package is not installed on the executors it
-    is zipped once per application into the checkpoint root and added with
-    ``addPyFile``, which distributes it to every executor.
+    is zipped once per application into a temporary folder of the driver and
+    added with ``addPyFile``, which distributes it to every executor.
     """
     sc = spark.sparkContext
     app = sc.applicationId
