@@ -8,6 +8,9 @@ piece of its own as well, with a discounted share of the corpus; what the
 discount frees weights the cuts into smaller pieces, so probabilities add up
 to one.
 
+Words are counted by group, such as the language. Which group a scored text
+belongs to is not looked up: its probability is the sum over all groups.
+
 Pieces never cross the border between words, so the recursion runs once for
 each distinct word of the corpus, in a table that Spark counts, and a document
 adds up its words. The most frequent words, a fixed number, are broadcast; the
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +33,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.lattice import Lattice
 from ledgerline.llm.texts import map_batches, text_bytes, written
 
+#: Groups with word counts of their own, at most; the rest share one.
+GROUPS = 16
 #: Distinct words that are broadcast with their scores, at most.
 FREQUENT_WORDS = 1 << 17
 #: Turns of expectation maximisation.
@@ -40,21 +45,24 @@ SMOOTHING = 0.1
 DISCOUNT = 0.75
 
 
-def count_words(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
-    """``word`` and ``n``, its count in the rows that ``learn`` allows, for
+def count_words(docs: DataFrame, learn: Column, n_groups: int = 1) -> DataFrame:
+    """``word``, ``n``, its count in the rows of ``docs (text, at)`` that
+    ``learn`` allows, and ``counts``, the same by the row's group ``at``, for
     every word of every row; a word seen only in other rows has 0."""
 
     def words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
-        for text, learned in zip(text_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-            seen[bool(learned)].update(text.lower().split())
-        counts = {**dict.fromkeys(seen[False], 0), **seen[True]}
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"]
-        )
+        seen: dict[int, Counter] = defaultdict(Counter)
+        for text, at in zip(text_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+            seen[at].update(text.lower().split())
+        for at, found in seen.items():
+            counts = found.values() if at >= 0 else [0] * len(found)
+            columns = [pa.array(list(found), pa.binary()).cast(pa.string()), pa.array([at] * len(found), pa.int32())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(list(counts), pa.int64())], ["word", "at", "n"])
 
-    counted = map_batches(docs.select(F.col(f"`{text}`"), learn), words, "word string, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    given = docs.select("text", F.when(learn, F.col("at")).otherwise(-1).cast("int"))
+    by_group = [F.sum(F.when(F.col("at") == at, F.col("n")).otherwise(0)) for at in range(n_groups)]
+    counted = map_batches(given, words, "word string, at int, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.array(*by_group).alias("counts"))
 
 
 def read_pieces(model_path: str) -> list[str]:
@@ -69,18 +77,19 @@ def learn_pieces(words: DataFrame, names: list[str]) -> Lattice:
     counted ``words``.
 
     Each turn adds up, over all cuts of all words, how often a piece is
-    expected. It starts from weights that fall with a piece's place in the
+    expected. A word counts once however frequent it is, because the pieces
+    have to spell the words that were not met before. The first turn starts from weights that fall with a piece's place in the
     vocabulary, which is in order of frequency. The vocabulary bounds the rows
     that reach the driver."""
     spark = words.sparkSession
     weights = 1 / np.arange(10, len(names) + 10)
     lattice = Lattice(names, np.log(weights / weights.sum()))
-    seen = words.where("n > 0").select("word", "n")
+    seen = words.where("n > 0").select("word")
     for _ in range(TURNS):
         shared = spark.sparkContext.broadcast(lattice)
 
         def expect(batch: pa.RecordBatch, shared=shared) -> Iterator[pa.RecordBatch]:
-            counts = shared.value.expected_counts(batch.column(0).to_pylist(), batch.column(1).to_numpy())
+            counts = shared.value.expected_counts(batch.column(0).to_pylist(), np.ones(len(batch)))
             found = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["piece", "n"])
 
@@ -90,20 +99,37 @@ def learn_pieces(words: DataFrame, names: list[str]) -> Lattice:
     return lattice
 
 
-def _score_words(words: DataFrame, lattice: Lattice) -> DataFrame:
+def _spelled(words: DataFrame, lattice: Lattice) -> DataFrame:
+    """``words`` with ``spelled``, the log10 probability of their pieces."""
     shared = words.sparkSession.sparkContext.broadcast(lattice)
 
-    def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def spell(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         scores = shared.value.forward(batch.column(0).to_pylist()) / np.log(10)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["word", "n", "score"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["word", "n", "counts", "spelled"])
+
+    return map_batches(words, spell, "word string, n long, counts array<long>, spelled double")
+
 
-    return map_batches(words.select("word", "n"), score, "word string, n long, score double")
+def _numbered_groups(docs: DataFrame, group: str | None) -> Column:
+    """The number of each row's group: the most frequent ones have their own,
+    all others and NULL have 0."""
+    if group is None:
+        return F.lit(0)
+    column = F.col(f"`{group}`")
+    frequent = docs.where(column.isNotNull()).groupBy(column.alias("value")).count().orderBy(F.desc("count"), "value")
+    values = [row["value"] for row in frequent.limit(GROUPS - 1).collect()]
+    return F.coalesce(*(F.when(column == value, at) for at, value in enumerate(values, 1)), F.lit(0))
 
 
-def score_documents(docs: DataFrame, learn: Column, model_path: str, text: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame, learn: Column, model_path: str, text: str = "text", group: str | None = None
+) -> DataFrame:
     """Score every row of ``docs`` by a model of the rows that ``learn``
     allows, and by plain word counts for comparison.
 
+    ``group`` names a column, such as the language, whose values have word
+    counts of their own; it is read only where the model learns.
+
     Returns ``row`` (the caller's row as a struct, without the text),
     ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 by add-one word counts) and
@@ -111,50 +137,60 @@ def score_documents(docs: DataFrame, learn: Column, model_path: str, text: str =
     lower case. NULL and empty texts have the end alone.
     """
     spark = docs.sparkSession
-    counted = written(count_words(docs, learn, text), "words")
-    n_texts = docs.where(learn).count()
-    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    total, distinct = total + n_texts, distinct + (n_texts > 0)
+    numbered = docs.select(F.col(f"`{text}`").alias("text"), _numbered_groups(docs, group).alias("at"), learn.alias("learn"))
+    texts = dict(numbered.where("learn").groupBy("at").count().collect())
+    n_groups, n_texts = max(texts, default=0) + 1, sum(texts.values())
+    counted = written(count_words(numbered, F.col("learn"), n_groups), "words")
+    totals = counted.agg(
+        F.coalesce(F.sum("n"), F.lit(0)),
+        F.count_if(F.col("n") > 0),
+        F.array(*(F.coalesce(F.sum(F.col("counts")[at]), F.lit(0)) for at in range(n_groups))),
+        F.array(*(F.count_if(F.col("counts")[at] > 0) for at in range(n_groups))),
+    ).first()
+    total, distinct = totals[0] + n_texts, totals[1] + (n_texts > 0)
+
+    def base(n):
+        return (F.log10(n + 1) if isinstance(n, Column) else math.log10(n + 1)) - math.log10(total + distinct + 1)
+
+    scores, ends = [], []
+    for at in range(n_groups):
+        tokens = max(totals[2][at] + texts.get(at, 0), 1)
+        freed, n = DISCOUNT * (totals[3][at] + 1) / tokens, F.col("counts")[at]
+        whole = F.log10((n - DISCOUNT) / tokens + freed * F.pow(F.lit(10.0), "spelled"))
+        scores.append(F.when(n > 0, whole).otherwise(math.log10(freed) + F.col("spelled")))
+        ends.append(math.log10(max(texts.get(at, 0) - DISCOUNT, 1 - DISCOUNT) / tokens))
+    # What each word adds to a text's sums: one if known, its base score and its score by group.
+    added = F.array((F.col("n") > 0).cast("double"), base(F.col("n")), *scores)
     lattice = learn_pieces(counted, read_pieces(model_path))
-    base = F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1)))
-    tokens, freed = max(total, 1), DISCOUNT * (distinct - (n_texts > 0)) / max(total, 1) or 1.0
-    whole = F.log10((F.col("n") - DISCOUNT) / tokens + freed * F.pow(F.lit(10.0), "score"))
-    score = F.when(F.col("n") > 0, whole).otherwise(math.log10(freed) + F.col("score"))
-    words = written(_score_words(counted, lattice).withColumns({"base": base, "score": score}), "word-scores")
+    words = written(_spelled(counted, lattice).select("word", "n", added.alias("added")), "word-scores")
 
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    columns = (frequent[c].tolist() for c in ("n", "base", "score"))
-    end = (n_texts, math.log10((n_texts + 1) / (total + distinct + 1)), math.log10(max(n_texts, 1) / tokens))
-    shared = spark.sparkContext.broadcast((dict(zip(map(str.encode, frequent["word"]), zip(*columns, strict=True), strict=True)), end))
+    places = {word.encode(): at for at, word in enumerate(frequent["word"])}
+    table = np.array([*frequent["added"], [float(n_texts > 0), base(n_texts), *ends]])
+    shared = spark.sparkContext.broadcast((places, table))
 
     def add_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        known, end = shared.value
-        rows = []
+        places, table = shared.value
+        n_tokens, sums, rest = [], [], []
         for text in text_bytes(batch.column(1)):
             found = Counter(text.lower().split())
-            n_known, base, score, rest = int(end[0] > 0), end[1], end[2], []
-            for word, times in found.items():
-                if word in known:
-                    n, word_base, word_score = known[word]
-                    n_known += times * (n > 0)
-                    base += times * word_base
-                    score += times * word_score
-                else:
-                    rest.append((word.decode("utf-8", "replace"), times))
-            rows.append((found.total() + 1, n_known, base, score, rest))
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))]
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        columns[4] = [[{"word": w, "times": n} for w, n in rest] for rest in columns[4]]
+            n_tokens.append(found.total() + 1)
+            at = [places.get(word, -1) for word in found]
+            times = np.fromiter(found.values(), np.float64, len(found))
+            known = np.array(at, np.int64) >= 0
+            sums.append(times[known] @ table[np.array(at, np.int64)[known]] + table[-1])
+            rest.append([{"word": w.decode("utf-8", "replace"), "times": n} for (w, n), i in zip(found.items(), at, strict=True) if i < 0])
+        kinds = [pa.int64(), pa.list_(pa.float64()), pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-            ["row", "place", "n_tokens", "known", "base", "score", "rest"],
+            [batch.column(0), batch.column(2), *(pa.array(c, k) for c, k in zip((n_tokens, sums, rest), kinds, strict=True))],
+            ["row", "place", "n_tokens", "sums", "rest"],
         )
 
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("row")
     given = docs.select(row, F.col(f"`{text}`"), F.monotonically_increasing_id())
     schema = (
-        f"row {given.schema['row'].dataType.simpleString()}, place long, n_tokens long, known long, base double, "
-        "score double, rest array<struct<word:string,times:long>>"
+        f"row {given.schema['row'].dataType.simpleString()}, place long, n_tokens long, sums array<double>, "
+        "rest array<struct<word:string,times:long>>"
     )
     summed = written(map_batches(given, add_up, schema), "scores")
     rest = (
@@ -162,30 +198,35 @@ def score_documents(docs: DataFrame, learn: Column, model_path: str, text: str =
         .select("place", "rest.word", "rest.times")
         .join(words, "word")
         .groupBy("place")
-        .agg(
-            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rest_known"),
-            F.sum(F.col("times") * F.col("base")).alias("rest_base"),
-            F.sum(F.col("times") * F.col("score")).alias("rest_score"),
-        )
+        .agg(F.array(*(F.sum(F.col("times") * F.col("added")[at]) for at in range(n_groups + 2))).alias("more"))
     )
-
-    def with_rest(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"rest_{name}", F.lit(0))
-
-    return summed.drop("rest").join(rest, "place", "left").select(
-        "row",
-        "n_tokens",
-        with_rest("known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        with_rest("base").alias("base_score"),
-        with_rest("score").alias("score"),
+    whole = F.when(F.col("more").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "more", lambda a, b: a + b))
+    # The log10 of the sum over groups of their share times the text's probability in them.
+    shares = {at: math.log10(n / n_texts) for at, n in texts.items()} or {0: 0.0}
+    by_group = F.array(*(F.col("whole")[at + 2] + share for at, share in shares.items()))
+    best = F.array_max("by_group")
+    beside = F.aggregate("by_group", F.lit(0.0), lambda total, score: total + F.pow(F.lit(10.0), score - best))
+    return (
+        summed.drop("rest")
+        .join(rest, "place", "left")
+        .withColumn("whole", whole)
+        .withColumn("by_group", by_group)
+        .select(
+            "row",
+            "n_tokens",
+            F.round(F.col("whole")[0]).cast("long").alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            F.col("whole")[1].alias("base_score"),
+            (best + F.log10(beside)).alias("score"),
+        )
     )
 
 
 def document_likelihoods(spark, data_dir: str) -> DataFrame:
-    """The score of every document by a model of six sevenths of them. The
-    vocabulary lies in the folder TOKENIZER_DIR."""
+    """The score of every document by a model of six sevenths of them, with
+    words counted by language. The vocabulary lies in the folder TOKENIZER_DIR."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    scored = score_documents(docs, ~held_out, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "text")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = score_documents(docs, ~held_out, model, group="lang")
     return scored.select("row.doc_id", "*").drop("row").withColumn("held_out", held_out)
