@@ -238,6 +238,22 @@ def test_document_scores_prefer_known_language(documents):
     assert rows[31]["n_tokens"] == 1 and rows[0]["train_tokens"] == 25 * 121
 
 
+def test_groups_sharpen_scores_and_are_read_in_learning_only(documents):
+    # Two made-up languages: the same words, spelled backwards in the second.
+    texts = [" ".join(w[:: 1 - 2 * (i % 2)] for w in prose(i)) for i in range(40)]
+    tongues = ["one" if i % 2 == 0 else "two" for i in range(40)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+    def scores(lang: list, group: str | None) -> list[float]:
+        docs = documents(*texts, lang=lang)
+        scored = subword_scores.score_documents(docs, F.col("doc_id") < 30, path, group=group)
+        return [r["score"] for r in scored.where("row.doc_id >= 30").orderBy("row.doc_id").collect()]
+
+    known = scores(tongues, "lang")
+    assert known == pytest.approx(scores(tongues[:30] + [None] * 10, "lang"))
+    assert all(a > b for a, b in zip(known, scores(tongues, None), strict=True))
+
+
 def test_repeated_strings_against_a_dictionary(monkeypatch):
     rng = random.Random(2)
     texts = [bytes(rng.choices(b"ab", k=rng.randint(1, 60))) for _ in range(40)]
