@@ -5,7 +5,8 @@ suffixes are its transform. Shards are merged without comparing suffixes again:
 an interleave says, for each place in the merged order, which shard's suffix
 stands there. Each round reads the transforms in the order of the interleave and
 sorts it, stably, by the characters read, two at a time, which puts it right for
-two more characters of the suffixes. Places that no round tells apart share that long a prefix.
+two more characters of the suffixes. Places that no round tells apart share that
+long a prefix; a place that differs from all others is left out from then on.
 """
 
 from __future__ import annotations
@@ -64,18 +65,19 @@ def repeated_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nd
     transform = symbols[previous[place]]
     pairs, twice = transform[back].astype(np.uint16) << 8 | transform, back[back]
 
-    interleave, classes = np.arange(len(place)), np.zeros(len(place), np.int64)
+    # Only places with a whole string before them can end up at the start of one.
+    interleave = np.flatnonzero(place - starts[np.searchsorted(ends, place, side="right")] >= length)
+    classes = np.zeros(len(interleave), np.int64)
     for read, step in [(transform, back)] * (length % 2) + [(pairs, twice)] * (length // 2):
         symbol = read[interleave]
         order = np.argsort(symbol, kind="stable")
         ordered, before = symbol[order], classes[order]
-        new = (ordered[1:] != ordered[:-1]) | (before[1:] != before[:-1])
-        np.cumsum(new, out=classes[1:])
-        interleave = step[interleave[order]]
+        edge = np.ones(len(order) + 1, bool)
+        edge[1:-1] = (ordered[1:] != ordered[:-1]) | (before[1:] != before[:-1])
+        # A place alone in its class stays alone, so the later rounds go without it.
+        often = np.flatnonzero(~(edge[:-1] & edge[1:]))
+        classes = np.cumsum(edge[:-1])[often]
+        interleave = step[interleave[order[often]]]
     merged = place[interleave]
     text = np.searchsorted(ends, merged, side="right")
-    offset = merged - starts[text]
-    whole = ends[text] - 1 - merged >= length
-    text, offset, classes = text[whole], offset[whole], classes[whole]
-    often = np.bincount(classes, minlength=1)[classes] > 1 if len(classes) else whole[:0]
-    return text[often], offset[often], classes[often]
+    return text, merged - starts[text], classes
