@@ -24,14 +24,14 @@ class Lattice:
     def __init__(self, names: list[str], log_probabilities: np.ndarray) -> None:
         self.names, self.log_probabilities = names, log_probabilities
         inner = [i for i, name in enumerate(names) if name and WORD_START not in name[1:] and not name.startswith("<0x")]
-        self.longest = max(len(names[i]) for i in inner)
-        hashes = []
+        found: dict[int, int] = {}  # By the hash of a piece or the beginning of one: its number, -1 for a mere beginning.
         for i in inner:
             key = 0
             for code in names[i]:
                 key = (key * int(FACTOR) + ord(code) + 1) % 2**64
-            hashes.append(key)
-        self.index, self.inner = pd.Index(np.array(hashes, np.uint64)), np.array([*inner, -1])
+                found.setdefault(key, -1)
+            found[key] = i
+        self.index, self.inner = pd.Index(np.array(list(found), np.uint64)), np.array([*found.values(), -1], np.int32)
         numbers = {name: i for i, name in enumerate(names)}
         self.bytes = [numbers[f"<0x{byte:02X}>"] for byte in range(256)]
 
@@ -44,13 +44,16 @@ class Lattice:
         lengths = np.array([len(word) for word in marked])
         starts = np.cumsum(lengths) - lengths
         room = np.repeat(starts + lengths, lengths) - np.arange(len(codes))
-        pieces = np.full((min(self.longest, int(lengths.max())), len(codes)), -1)
-        keys = np.zeros(len(codes), np.uint64)
-        for size in range(1, len(pieces) + 1):
-            ends = len(codes) - size + 1
-            keys = keys[:ends] * FACTOR + codes[size - 1 :] + np.uint64(1)
-            inside = np.flatnonzero(room[:ends] >= size)
-            pieces[size - 1, inside] = self.inner[self.index.get_indexer(keys[inside])]
+        rows, alive, keys = [], np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        while len(alive):
+            keys = keys * FACTOR + codes[alive + len(rows)] + np.uint64(1)
+            at = self.index.get_indexer(keys)
+            rows.append(np.full(len(codes), -1, np.int32))
+            rows[-1][alive] = self.inner[at]
+            # Only the beginnings of longer pieces go on, and only inside the word.
+            longer = (at >= 0) & (room[alive] > len(rows))
+            alive, keys = alive[longer], keys[longer]
+        pieces = np.stack(rows)
         weights = np.where(pieces >= 0, self.log_probabilities[pieces], -np.inf)
         for at in np.flatnonzero(pieces[0] < 0):
             spelled = chr(int(codes[at])).encode("utf-8", "replace")
@@ -104,7 +107,7 @@ class Lattice:
 
         def starting(t: int, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             sizes = np.arange(1, min(t, len(weights)) + 1)
-            return sizes, weights[sizes - 1][:, starts[active] + lengths[active] - t]
+            return sizes, weights[sizes[:, None] - 1, (starts[active] + lengths[active] - t)[None, :]]
 
         rest = self._sweep(lengths, nodes + lengths, -1, starting)
         whole = np.repeat(sums[nodes + lengths], lengths)

@@ -23,9 +23,11 @@ import math
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,10 @@ from ledgerline.llm.texts import map_batches, text_bytes, written
 GROUPS = 16
 #: Distinct words that are broadcast with their scores, at most.
 FREQUENT_WORDS = 1 << 17
+#: Words of a text added up at once.
+SLICE_WORDS = 1 << 16
+#: Words whose lattices are built at once.
+LATTICE_WORDS = 4096
 #: Turns of expectation maximisation.
 TURNS = 2
 #: Added to the count of every piece.
@@ -72,15 +78,23 @@ def read_pieces(model_path: str) -> list[str]:
     return [tokenizer.id_to_piece(i) for i in range(tokenizer.get_piece_size()) if i not in special]
 
 
+def _of_like_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch of words by rising length, in parts that fit a
+    processor's cache when their lattices are built."""
+    ordered = batch.take(pc.array_sort_indices(pc.utf8_length(batch.column(0))))
+    for at in range(0, len(batch), LATTICE_WORDS):
+        yield ordered.slice(at, LATTICE_WORDS)
+
+
 def learn_pieces(words: DataFrame, names: list[str]) -> Lattice:
     """The probability of every piece, by expectation maximisation over the
     counted ``words``.
 
     Each turn adds up, over all cuts of all words, how often a piece is
     expected. A word counts once however frequent it is, because the pieces
-    have to spell the words that were not met before. The first turn starts from weights that fall with a piece's place in the
-    vocabulary, which is in order of frequency. The vocabulary bounds the rows
-    that reach the driver."""
+    have to spell the words that were not met before. The first turn starts
+    from weights that fall with a piece's place in the vocabulary, which is in
+    order of frequency. The vocabulary bounds the rows that reach the driver."""
     spark = words.sparkSession
     weights = 1 / np.arange(10, len(names) + 10)
     lattice = Lattice(names, np.log(weights / weights.sum()))
@@ -89,7 +103,9 @@ def learn_pieces(words: DataFrame, names: list[str]) -> Lattice:
         shared = spark.sparkContext.broadcast(lattice)
 
         def expect(batch: pa.RecordBatch, shared=shared) -> Iterator[pa.RecordBatch]:
-            counts = shared.value.expected_counts(batch.column(0).to_pylist(), np.ones(len(batch)))
+            counts = np.zeros(len(names))
+            for part in _of_like_length(batch):
+                counts += shared.value.expected_counts(part.column(0).to_pylist(), np.ones(len(part)))
             found = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["piece", "n"])
 
@@ -104,8 +120,9 @@ def _spelled(words: DataFrame, lattice: Lattice) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(lattice)
 
     def spell(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        scores = shared.value.forward(batch.column(0).to_pylist()) / np.log(10)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["word", "n", "counts", "spelled"])
+        for part in _of_like_length(batch):
+            scores = shared.value.forward(part.column(0).to_pylist()) / np.log(10)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], ["word", "n", "counts", "spelled"])
 
     return map_batches(words, spell, "word string, n long, counts array<long>, spelled double")
 
@@ -166,21 +183,20 @@ def score_documents(
 
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     places = {word.encode(): at for at, word in enumerate(frequent["word"])}
-    table = np.array([*frequent["added"], [float(n_texts > 0), base(n_texts), *ends]])
+    # After the frequent words, a row of zeros for all others and one for the end of a text.
+    table = np.array([*frequent["added"], np.zeros(n_groups + 2), [float(n_texts > 0), base(n_texts), *ends]])
     shared = spark.sparkContext.broadcast((places, table))
 
     def add_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         places, table = shared.value
         n_tokens, sums, rest = [], [], []
         for text in text_bytes(batch.column(1)):
-            found = Counter(text.lower().split())
-            n_tokens.append(found.total() + 1)
-            at = [places.get(word, -1) for word in found]
-            times = np.fromiter(found.values(), np.float64, len(found))
-            known = np.array(at, np.int64) >= 0
-            sums.append(times[known] @ table[np.array(at, np.int64)[known]] + table[-1])
-            rest.append([{"word": w.decode("utf-8", "replace"), "times": n} for (w, n), i in zip(found.items(), at, strict=True) if i < 0])
-        kinds = [pa.int64(), pa.list_(pa.float64()), pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))]
+            words = text.lower().split()
+            at = np.fromiter(map(places.get, words, repeat(len(places))), np.int64, len(words))
+            n_tokens.append(len(words) + 1)
+            sums.append(table[-1] + sum(table[at[i : i + SLICE_WORDS]].sum(0) for i in range(0, len(at), SLICE_WORDS)))
+            rest.append([words[i].decode("utf-8", "replace") for i in np.flatnonzero(at == len(places))])
+        kinds = [pa.int64(), pa.list_(pa.float64()), pa.list_(pa.string())]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), *(pa.array(c, k) for c, k in zip((n_tokens, sums, rest), kinds, strict=True))],
             ["row", "place", "n_tokens", "sums", "rest"],
@@ -190,15 +206,14 @@ def score_documents(
     given = docs.select(row, F.col(f"`{text}`"), F.monotonically_increasing_id())
     schema = (
         f"row {given.schema['row'].dataType.simpleString()}, place long, n_tokens long, sums array<double>, "
-        "rest array<struct<word:string,times:long>>"
+        "rest array<string>"
     )
     summed = written(map_batches(given, add_up, schema), "scores")
     rest = (
-        summed.select("place", F.explode("rest").alias("rest"))
-        .select("place", "rest.word", "rest.times")
+        summed.select("place", F.explode("rest").alias("word"))
         .join(words, "word")
         .groupBy("place")
-        .agg(F.array(*(F.sum(F.col("times") * F.col("added")[at]) for at in range(n_groups + 2))).alias("more"))
+        .agg(F.array(*(F.sum(F.col("added")[at]) for at in range(n_groups + 2))).alias("more"))
     )
     whole = F.when(F.col("more").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "more", lambda a, b: a + b))
     # The log10 of the sum over groups of their share times the text's probability in them.
