@@ -127,6 +127,20 @@ def _spelled(words: DataFrame, lattice: Lattice) -> DataFrame:
     return map_batches(words, spell, "word string, n long, counts array<long>, spelled double")
 
 
+def _frequent(words: DataFrame) -> DataFrame:
+    """The words from a count on, the lowest that lets at most
+    ``FREQUENT_WORDS`` through. Counts are compared by eighths of a power of
+    two, so that no task has to sort the words."""
+    level = F.floor(F.log2(F.greatest("n", F.lit(1))) * 8)
+    lowest, within = 8 * 64, 0
+    for at, n in sorted(words.groupBy(level).count().collect(), reverse=True):
+        within += n
+        if within > FREQUENT_WORDS:
+            break
+        lowest = at
+    return words.where(level >= lowest)
+
+
 def _numbered_groups(docs: DataFrame, group: str | None) -> Column:
     """The number of each row's group: the most frequent ones have their own,
     all others and NULL have 0."""
@@ -181,10 +195,11 @@ def score_documents(
     lattice = learn_pieces(counted, read_pieces(model_path))
     words = written(_spelled(counted, lattice).select("word", "n", added.alias("added")), "word-scores")
 
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    places = {word.encode(): at for at, word in enumerate(frequent["word"])}
+    frequent = _frequent(words).select("word", "added").toArrow()
+    places = {word.encode(): at for at, word in enumerate(frequent["word"].to_pylist())}
+    added = frequent["added"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, n_groups + 2)
     # After the frequent words, a row of zeros for all others and one for the end of a text.
-    table = np.array([*frequent["added"], np.zeros(n_groups + 2), [float(n_texts > 0), base(n_texts), *ends]])
+    table = np.vstack([added, np.zeros(n_groups + 2), [float(n_texts > 0), base(n_texts), *ends]])
     shared = spark.sparkContext.broadcast((places, table))
 
     def add_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
