@@ -25,7 +25,7 @@ PERIOD = 1000
 BLOCK_CHARS = 65_536
 #: Documents that one task puts in order, on average.
 BUCKET_ROWS = 20_000
-#: Target weights; sources not named share the weight of ``None``.
+#: Target weights; the weight of ``None`` is dealt equally to the sources not named.
 WEIGHTS = {"src0": 0.2, "src1": 0.1, "src2": 0.1, "src3": 0.05, None: 0.55}
 
 
@@ -102,6 +102,14 @@ def stretches(blocks: dict, weights: dict, period: int = PERIOD) -> list[Stretch
     return found
 
 
+def source_weights(sources: list, weights: dict) -> dict:
+    """The weight of each source: its own, or an equal part of that of
+    ``None``, which is the least of all if not given."""
+    others = sum(source is None or source not in weights for source in sources)
+    rest = weights.get(None, min(weights.values()))
+    return {s: rest / others if s is None or s not in weights else weights[s] for s in sources}
+
+
 def mix_sources(
     docs: DataFrame,
     weights: dict | None = None,
@@ -113,22 +121,22 @@ def mix_sources(
 ) -> DataFrame:
     """Give every row of ``docs`` its place in the mix.
 
-    Returns ``row`` (the caller's row as a struct), ``stream`` (its source, or
-    NULL for those without a weight of their own), ``block``, ``slot``,
+    Returns ``row`` (the caller's row as a struct), ``stream`` (its source;
+    rows without one are a stream too), ``block``, ``slot``,
     ``turn``, which orders the rows of a slot, and ``progress``, the share of
     all slots before this one. All rows are kept; a source that
     runs out leaves its share to the rest. The order within a source is a
     random one by identifier. NULL texts count as empty; repeated rows stand
-    side by side; an empty table gives an empty result.
+    side by side; an empty table gives an empty result. The schedule is made for
+    every source anew when one runs out, so its size grows with the square of
+    the number of sources; the period has two slots or more for each.
     """
-    weights = {**(weights or WEIGHTS)}
-    weights.setdefault(None, min(weights.values()))
-    if len(weights) > period or min(weights.values()) <= 0:
-        raise ValueError("weights must be positive and no more than the slots of a period")
-    named = [name for name in weights if name is not None]
+    weights = weights or WEIGHTS
+    if min(weights.values()) <= 0:
+        raise ValueError("weights must be positive")
     given = docs.select(
         F.struct("*").alias("row"),
-        F.when(F.col(f"`{source}`").isin(named), F.col(f"`{source}`")).alias("stream"),
+        F.col(f"`{source}`").alias("stream"),
         (F.coalesce(F.char_length(f"`{text}`"), F.lit(0)) + 1).cast("long").alias("size"),
         F.xxhash64(f"`{identifier}`").alias("turn"),
     )
@@ -143,7 +151,8 @@ def mix_sources(
     lengths = {row[0]: -(-row[1] // block_chars) for row in totals.groupBy("stream").agg(F.sum("total")).collect()}
 
     spark = docs.sparkSession
-    found = stretches(lengths, weights, period)
+    period = max(period, 2 * len(lengths))
+    found = stretches(lengths, source_weights(list(lengths), weights), period)
     plan = [(s.source, s.first, s.last, s.share, s.start, s.slots) for s in found]
     end = max((period * s.start + s.slot(s.last, period) for s in found), default=0) + 1
     schedule = spark.createDataFrame(

@@ -151,6 +151,15 @@ def test_mix_keeps_all_documents(documents):
     assert sorted(mixing.in_mixed_order(docs).collect()) == sorted(docs.collect())
 
 
+def test_sources_without_a_weight_are_streams_of_their_own(documents):
+    texts = [" ".join(prose(i)) for i in range(120)]
+    docs = documents(*texts, source=["x"] * 60 + ["y", "z", None] * 20)
+    mixed = mixing.mix_sources(docs, {None: 1}, block_chars=600, period=20).select("row.source", "stream", "slot").collect()
+    assert all(r["source"] == r["stream"] for r in mixed)
+    early = [r["source"] for r in sorted(mixed, key=lambda r: r["slot"])[:40]]
+    assert all(7 <= early.count(source) <= 13 for source in ("x", "y", "z", None))
+
+
 def test_subset_sums_leave_the_least_room():
     rng = random.Random(1)
     for _ in range(200):
