@@ -16,7 +16,7 @@ from ledgerline.llm.mixing import in_mixed_order
 from ledgerline.llm.near_copies import drop_near_copies
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality_rules import keep_good_documents
-from ledgerline.llm.texts import written
+from ledgerline.llm.texts import in_file_order, written
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,9 +40,10 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of the packed sequences, with their token ids."""
+    """The pieces of the packed sequences, with their token ids. The sequences
+    follow the order of the mix."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    packed = pack_documents(docs.select("doc_id", "text"), ranks)
+    packed = pack_documents(in_file_order(docs.select("doc_id", "text")), ranks)
     return packed.select("row.doc_id", *(F.col(c) for c in packed.columns if c != "row"))
 
 

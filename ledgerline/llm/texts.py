@@ -68,6 +68,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_file_order(docs: DataFrame) -> DataFrame:
+    """Rows read from Parquet files in the order in which they were written.
+    Spark deals files to tasks by size, so a plain read loses that order."""
+    place = F.struct("_metadata.file_name", "_metadata.row_index").alias("place")
+    placed = docs.select(F.struct("*").alias("row"), place)
+    return placed.repartitionByRange("place").sortWithinPartitions("place").select("row.*")
+
+
 def kept_row(*names: str) -> Column:
     """The named columns as one struct, which carries a caller's row through
     an operator without its names meeting the operator's own."""

@@ -26,6 +26,7 @@ from ledgerline.llm import (
     quality_rules,
     repeated_passages,
     subword_scores,
+    texts,
 )
 from ledgerline.llm.lattice import Lattice
 
@@ -160,6 +161,16 @@ def test_sources_without_a_weight_are_streams_of_their_own(documents):
     assert all(7 <= early.count(source) <= 13 for source in ("x", "y", "z", None))
 
 
+def test_files_are_read_in_the_order_written(spark, tmp_path):
+    for part, n in enumerate((5, 4000, 300)):
+        rows = spark.range(part * 10_000, part * 10_000 + n, 1, 1)
+        rows.write.parquet(str(tmp_path / f"{part}"))
+        next((tmp_path / f"{part}").glob("part-*")).rename(tmp_path / f"part-{part}.parquet")
+    read = spark.read.parquet(*(str(tmp_path / f"part-{part}.parquet") for part in range(3)))
+    ids = [r["id"] for r in texts.in_file_order(read).collect()]
+    assert len(ids) == 4305 and ids == sorted(ids)
+
+
 def test_subset_sums_leave_the_least_room():
     rng = random.Random(1)
     for _ in range(200):
