@@ -6,7 +6,9 @@ repeats. Equal strings have equal anchors: the 32 bytes inside them with the
 smallest hash. So a document is cut into stretches that share an anchor, and
 only stretches with the same anchor can hold the same string. Most of those are
 equal as a whole; the others, at the edges of passages, are compared by merging
-their Burrows-Wheeler transforms.
+their Burrows-Wheeler transforms. Where very many stretches share an anchor, as
+at the edges of a passage that much of the corpus holds, their strings are dealt
+out by a hash of their own instead, so no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ STRETCH = 256
 SLICE_BYTES = 1 << 21
 #: Bytes of stretches whose transforms are merged together.
 MERGE_BYTES = 1 << 20
+#: Bytes of stretches with one anchor from which on their strings are dealt out.
+CROWDED_BYTES = 1 << 22
 
 NO_STRETCHES = (*[np.zeros(0, np.int64)] * 4, np.zeros(0, bool))
 
@@ -158,6 +163,38 @@ def _compared(stretch_texts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, f"id {kind}, version long, start long, end long")
 
 
+def _dealt_out(stretch_texts: DataFrame) -> DataFrame:
+    """The same spans as ``_compared`` finds, one for each string, by a 128-bit
+    hash of every string. The first place of a string is a minimum combined
+    before the shuffle, so a string that very many stretches hold is no burden."""
+
+    def digest(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            rows, starts, digests = [], [], []
+            for row, (start, text) in enumerate(zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)):
+                for offset in range(len(text) - LENGTH + 1):
+                    rows.append(row)
+                    starts.append(start + offset)
+                    digests.append(xxhash.xxh3_128_digest(text[offset : offset + LENGTH]))
+            taken = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(taken), part.column(1).take(taken), pa.array(starts, pa.int64()), pa.array(digests, pa.binary())],
+                ["id", "version", "start", "string"],
+            )
+
+    kind = stretch_texts.schema["id"].dataType.simpleString()
+    given = stretch_texts.select("id", "version", "start", "bytes")
+    strings = written(map_batches(given, digest, f"id {kind}, version long, start long, string binary"), "strings")
+    place = F.struct(F.col("id").isNotNull().alias("named"), "id", "version", "start")
+    first = strings.groupBy("string").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+    return (
+        strings.join(first, "string")
+        .where(place != F.col("first"))
+        .select("id", "version", "start", (F.col("start") + LENGTH).alias("end"))
+    )
+
+
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     """The text without the spans, and how many runs they form."""
     kept, at, runs = [], 0, 0
@@ -214,6 +251,14 @@ def drop_repeated_passages(docs: DataFrame, identifier: str = "doc_id", text: st
     )
     found = written(found, "stretches")
     copies = found.where("again").select("id", "version", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
+    crowded = written(
+        found.where("not again")
+        .groupBy("anchor")
+        .agg(F.sum(F.col("n") + LENGTH - 1).alias("size"))
+        .where(F.col("size") > CROWDED_BYTES)
+        .select("anchor"),
+        "crowded",
+    )
     wanted = (
         found.where("not again")
         .groupBy(F.col("id").alias("of"), F.col("version").alias("of_version"))
@@ -221,8 +266,15 @@ def drop_repeated_passages(docs: DataFrame, identifier: str = "doc_id", text: st
     )
     own = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
     texts = _stretch_texts(given.join(wanted, own).select("id", "version", "text", "wanted"))
+    repeats = copies
+    if crowded.isEmpty():
+        repeats = repeats.union(_compared(texts))
+    else:
+        texts = written(texts, "stretches")
+        repeats = repeats.union(_compared(texts.join(crowded, "anchor", "left_anti").select(*texts.columns)))
+        repeats = repeats.union(_dealt_out(texts.join(crowded, "anchor", "left_semi").select(*texts.columns)))
     spans = (
-        copies.union(_compared(texts))
+        repeats
         .groupBy(F.col("id").alias("of"), F.col("version").alias("of_version"))
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )

@@ -288,7 +288,9 @@ def test_repeated_strings_against_a_dictionary(monkeypatch):
     assert sorted(map(sorted, found.values())) == sorted(places for places in seen.values() if len(places) > 1)
 
 
-def test_passages_against_all_strings(documents):
+@pytest.mark.parametrize("crowded", [1 << 22, 300, 0])
+def test_passages_against_all_strings(documents, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_passages, "CROWDED_BYTES", crowded)
     rng = random.Random(4)
     passage = " ".join(prose(77, 60))
     texts = [" ".join(prose(i, 30)) for i in range(12)]
