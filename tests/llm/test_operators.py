@@ -109,6 +109,27 @@ def test_near_copies_against_all_pairs(documents):
     assert len(set(classes.values())) == 40
 
 
+def test_versions_of_a_form_text_are_one_class(documents):
+    form, rng = prose(1, 300), random.Random(2)
+    texts = [form]
+    for i in range(150):
+        version = list(form)
+        for at in rng.sample(range(300), 45):
+            version[at] = f"entry{i}x{at}"
+        texts.append(version)
+    found = near_copies.near_copy_classes(documents(*(" ".join(t) for t in texts)))
+    assert {r["class_size"] for r in found.collect()} == {151}
+
+
+def test_word_marks_differ_by_two_an_edit_at_most():
+    words = near_copies.word_hashes([w.encode() for w in prose(4, 400)])
+    for n in (1, 10, 60):
+        changed = words.copy()
+        changed[random.Random(n).sample(range(400), n)] = np.arange(n, dtype=np.uint64)
+        bits = np.unpackbits((near_copies.word_marks(words) ^ near_copies.word_marks(changed)).view(np.uint8))
+        assert 0 < bits.sum() <= 2 * n
+
+
 def test_components_of_a_long_chain(spark):
     links = [(bytes([i]), bytes([i + 1])) for i in range(60)] + [(b"x1", b"x2"), (b"x2", b"x1")]
     found = components.connected_components(spark.createDataFrame(links, "a binary, b binary")).collect()
