@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.streaming import jobs as streaming
 from ledgerline.plans import (
     cleaning,
+    cutover,
     duplicates,
     enrichment,
     exports,
@@ -74,6 +75,7 @@ QUERIES: dict[str, Query] = {
     "enriched_lots_by_commodity": enrichment.enriched_lots_by_commodity,
     "json_flatten": metadata.json_flatten,
     "json_quality_issues": metadata.json_quality_issues,
+    "json_field_inventory": metadata.json_field_inventory,
     "rowcount_validation": validation.rowcount_validation,
     "rowcount_failures": validation.rowcount_failures,
     "approx_distinct_key_validation": validation.approx_distinct_key_validation,
@@ -93,6 +95,11 @@ QUERIES: dict[str, Query] = {
     "scd2_null_safe_merge_job": jobs.scd2_null_safe_merge_job,
     "rowcount_validation_job": jobs.rowcount_validation_job,
     "migration_validation_job": jobs.migration_validation_job,
+    "multi_table_migration_job": jobs.multi_table_migration_job,
+    "history_backfill_job": jobs.history_backfill_job,
+    "limit_breach_periods_job": jobs.limit_breach_periods_job,
+    "target_correction_job": cutover.target_correction_job,
+    "orphan_reference_job": cutover.orphan_reference_job,
     "scd2_replay_batches": jobs.scd2_replay_batches,
     "csv_sink": exports.csv_sink,
     "stream_latest_version": streaming.stream_latest_version,

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,24 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.functions.columns import count_metric, metric_rows, union_all
 from ledgerline.operators import cleaning, duplicates, enrich, reconcile, scd2
-from ledgerline.operators.positions import net_positions
+from ledgerline.operators.backfill import history_from_log, undated_versions
+from ledgerline.operators.positions import breach_periods, net_positions
 from ledgerline.operators.validate import validate_row_counts, validation_failures
 from ledgerline.operators.versions import version_churn
 from ledgerline.plans.enrichment import enriched_trades
 from ledgerline.plans.history import KEYS, TRACKED, reduced_batch
 from ledgerline.plans.metadata import flattened_metadata
-from ledgerline.plans.migration import check_clean, clean_source, enrich_clean
+from ledgerline.plans.migration import (
+    REPORT_METRICS,
+    SETTLEMENTS,
+    TRADES,
+    MigrationCheck,
+    TablePlan,
+    check_clean,
+    clean_source,
+    enrich_clean,
+)
+from ledgerline.plans.outputs import write_result, write_stage
 from ledgerline.plans.positions import LIMIT
 from ledgerline.plans.versions import CHURN_COLUMNS
 from ledgerline.session import list_names, read_text, work_dir, write_text
@@ -39,20 +50,6 @@ from ledgerline.sources.csv import write_csv, write_named_csv
 from ledgerline.sources.tables import column_names, read_table
 
 
-def _written(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` as Parquet beside ``path``, export it as headed CSV to
-    ``path`` and return what was written as Parquet."""
-    staged = _stage(spark, frame, f"{path}.parquet")
-    write_csv(staged, path)
-    return staged
-
-
-def _stage(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate result as Parquet and read it back."""
-    frame.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def run_reconcile_trades(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Missing source trades, amount mismatches and the four-count summary.
 
@@ -60,8 +57,8 @@ def run_reconcile_trades(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     """
     src = read_table(spark, data_dir, "src_trades")
     tgt = read_table(spark, data_dir, "tgt_trades")
-    missing = _written(spark, reconcile.missing_rows(src, tgt, "trade_id"), f"{out_dir}/missing")
-    mismatches = _written(
+    missing = write_result(spark, reconcile.missing_rows(src, tgt, "trade_id"), f"{out_dir}/missing")
+    mismatches = write_result(
         spark, reconcile.value_mismatches(src, tgt, "trade_id", "amount", carry=["trade_ref"]), f"{out_dir}/mismatches"
     )
     summary = union_all(
@@ -72,14 +69,14 @@ def run_reconcile_trades(spark: SparkSession, data_dir: str, out_dir: str) -> Da
             count_metric(mismatches, "amount_mismatches"),
         ]
     )
-    return _written(spark, summary, f"{out_dir}/summary")
+    return write_result(spark, summary, f"{out_dir}/summary")
 
 
 def run_latest_version(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The newest version of each trade with its count and churn flag; writes ``latest/``."""
     log = read_table(spark, data_dir, "trade_versions")
     latest = version_churn(log, "trade_id", "updated_at", threshold=3, tie_break=["version_id"])
-    return _written(spark, latest.select(*CHURN_COLUMNS), f"{out_dir}/latest")
+    return write_result(spark, latest.select(*CHURN_COLUMNS), f"{out_dir}/latest")
 
 
 EXTRACT_RULES = dict(numeric=["amount"], required=["trade_date"])
@@ -95,17 +92,32 @@ def run_clean_extract(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     raw = read_table(spark, data_dir, "raw_trade_extract").select(
         *[F.col(c).cast("string") for c in column_names("raw_trade_extract")]
     )
-    classified = _stage(spark, cleaning.classify(raw, **EXTRACT_RULES), f"{out_dir}/_classified")
+    classified = write_stage(spark, cleaning.classify(raw, **EXTRACT_RULES), f"{out_dir}/_classified")
     write_csv(cleaning.rejects_from(classified), f"{out_dir}/quarantine")
     write_csv(cleaning.report_from(classified), f"{out_dir}/drop_report")
     clean = cleaning.clean_from(classified, numeric=["amount"], upper=["commodity"])
-    return _written(spark, clean, f"{out_dir}/clean")
+    return write_result(spark, clean, f"{out_dir}/clean")
 
 
 def run_net_positions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Positions per commodity, written ordered by net position, largest first."""
     positions = net_positions(read_table(spark, data_dir, "src_trades"), ["commodity"], limit=LIMIT)
-    return _written(spark, positions, f"{out_dir}/positions").orderBy(F.col("net_position").desc())
+    return write_result(spark, positions, f"{out_dir}/positions").orderBy(F.col("net_position").desc())
+
+
+def run_limit_breach_periods(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Writes ``periods/``: every run of days a commodity spent above the limit."""
+    trades = read_table(spark, data_dir, "src_trades")
+    return write_result(spark, breach_periods(trades, "commodity", "trade_date", limit=LIMIT), f"{out_dir}/periods")
+
+
+def run_history_backfill(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The type 2 history of the whole audit log. Writes ``history/`` and
+    ``undated/``, the versions without a time, which have no place in it."""
+    log = read_table(spark, data_dir, "trade_versions")
+    write_csv(undated_versions(log, "updated_at", "version_id"), f"{out_dir}/undated")
+    history = history_from_log(log, KEYS, "updated_at", "version_id", TRACKED, carry="trade_ref")
+    return write_result(spark, history, f"{out_dir}/history")
 
 
 def run_enrich_trades(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -113,14 +125,14 @@ def run_enrich_trades(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     trades = read_table(spark, data_dir, "src_trades")
     lookup = read_table(spark, data_dir, "commodity_codes")
     write_csv(enrich.unmatched_references(trades, lookup, "commodity_code"), f"{out_dir}/unmatched")
-    return _written(spark, enriched_trades(trades, lookup), f"{out_dir}/enriched")
+    return write_result(spark, enriched_trades(trades, lookup), f"{out_dir}/enriched")
 
 
 def run_double_load(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Writes ``deduped/``, ``removed/``, ``duplicate_keys/`` and ``summary/``;
     fails when a trade id occurs twice in what was written."""
     tgt = read_table(spark, data_dir, "tgt_trades")
-    deduped = _written(spark, duplicates.keep_first(tgt, "trade_id", "loaded_at"), f"{out_dir}/deduped")
+    deduped = write_result(spark, duplicates.keep_first(tgt, "trade_id", "loaded_at"), f"{out_dir}/deduped")
     write_csv(tgt.exceptAll(deduped), f"{out_dir}/removed")
     write_csv(duplicates.duplicate_keys(tgt, "trade_id"), f"{out_dir}/duplicate_keys")
     write_csv(duplicates.dedup_summary(tgt, "trade_id"), f"{out_dir}/summary")
@@ -134,7 +146,7 @@ def run_json_flatten(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     """Writes the flattened metadata (``flattened/``, quotes doubled) and the
     flagged rows (``flagged/``); returns the flattened table."""
     flat = flattened_metadata(read_table(spark, data_dir, "trade_metadata"))
-    written = _written(spark, flat, f"{out_dir}/flattened")
+    written = write_result(spark, flat, f"{out_dir}/flattened")
     write_csv(written.filter(F.col("data_quality_flag") != "OK"), f"{out_dir}/flagged")
     return written
 
@@ -268,30 +280,45 @@ def run_rowcount_validation(
         name: (read_table(spark, source_dir, s), read_table(spark, target_dir, t))
         for name, (s, t) in tables.items()
     }
-    report = _written(spark, validate_row_counts(pairs), f"{out_dir}/report")
+    report = write_result(spark, validate_row_counts(pairs), f"{out_dir}/report")
     write_csv(validation_failures(report), f"{out_dir}/failures")
     return report
 
 
-def run_migration_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Writes ``enriched/``, ``unmatched/``, ``missing/``, ``mismatches/`` and
-    ``report.csv``. The source is cleaned once and staged; every other output
-    is derived from what was written."""
-    source = read_table(spark, data_dir, "src_trades")
-    target = read_table(spark, data_dir, "tgt_trades")
-    lookup = read_table(spark, data_dir, "commodity_codes")
-    clean = _stage(spark, clean_source(source), f"{out_dir}/_clean")
-    enriched = _written(spark, enrich_clean(clean, lookup), f"{out_dir}/enriched")
-    check = check_clean(clean, target, lookup, enriched)
-    check = replace(
+def run_table_plan(spark: SparkSession, data_dir: str, out_dir: str, plan: TablePlan) -> MigrationCheck:
+    """The migration check of one table. Writes ``enriched/``, ``unmatched/``,
+    ``missing/`` and ``mismatches/``. The source is cleaned once and staged;
+    every other output is derived from what was written."""
+    source, target, lookup = (read_table(spark, data_dir, name) for name in (plan.source, plan.target, plan.lookup))
+    clean = write_stage(spark, clean_source(source, plan), f"{out_dir}/_clean")
+    enriched = write_result(spark, enrich_clean(clean, lookup, plan), f"{out_dir}/enriched")
+    check = check_clean(clean, target, lookup, enriched, plan)
+    return replace(
         check,
-        **{name: _written(spark, getattr(check, name), f"{out_dir}/{name}") for name in ("unmatched", "missing", "mismatches")},
+        **{name: write_result(spark, getattr(check, name), f"{out_dir}/{name}") for name in ("unmatched", "missing", "mismatches")},
     )
-    report = _stage(spark, check.report, f"{out_dir}/_report")
+
+
+def run_migration_validation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The migration check of the trades, with its report as ``report.csv``."""
+    check = run_table_plan(spark, data_dir, out_dir, TRADES)
+    report = write_stage(spark, check.report(), f"{out_dir}/_report")
     write_named_csv(spark, report, f"{out_dir}/report.csv")
     return report
 
 
+def run_table_plans(spark: SparkSession, data_dir: str, out_dir: str, plans: Iterable[TablePlan]) -> DataFrame:
+    """The migration check of every table in ``plans``, each with its outputs
+    in a folder of its own, and one ``report/`` of ``(table_name, metric,
+    value)``, which is returned."""
+    reports = []
+    for plan in plans:
+        check = run_table_plan(spark, data_dir, f"{out_dir}/{plan.name}", plan)
+        counts = check.report([*REPORT_METRICS[:-1], "unmatched_codes"])
+        reports.append(counts.select(F.lit(plan.name).alias("table_name"), "metric", "value"))
+    return write_result(spark, union_all(reports), f"{out_dir}/report")
+
+
 def reconcile_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile source and target trades; returns the four-count summary."""
     return run_reconcile_trades(spark, data_dir, work_dir(spark, "reconcile_trades"))
@@ -312,6 +339,18 @@ def net_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_net_positions(spark, data_dir, work_dir(spark, "net_positions"))
 
 
+def limit_breach_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period a commodity's net position spent above the limit, with its
+    peak, written and returned."""
+    return run_limit_breach_periods(spark, data_dir, work_dir(spark, "limit_breach_periods"))
+
+
+def history_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 trade history built from scratch out of the audit log, as the
+    first state that later batches extend."""
+    return run_history_backfill(spark, data_dir, work_dir(spark, "history_backfill"))
+
+
 def enrich_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched trades, then the enriched trades, written and returned."""
     return run_enrich_trades(spark, data_dir, work_dir(spark, "enrich_trades"))
@@ -351,3 +390,9 @@ def migration_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end migration check; returns the five-count report."""
     return run_migration_validation(spark, data_dir, work_dir(spark, "migration_validation"))
 
+
+
+def multi_table_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end migration check of trades and settlements; returns their
+    combined report."""
+    return run_table_plans(spark, data_dir, work_dir(spark, "multi_table_migration"), [TRADES, SETTLEMENTS])

@@ -153,3 +153,38 @@ def test_text_that_is_not_one_json_object_gives_nulls(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
     found = flatten.flatten_json(frame, "t", flatten.TRADE_METADATA_SCHEMA).orderBy("i").collect()
     assert [r.counterparty for r in found] == [None, None, None, "C"]
+
+
+# Made-up documents: each is one object, or looks like one and is not.
+WHOLE = ['{"counterparty":"A"}', ' {"x":[1,2],"counterparty":"A"}\n', '{"counterparty":"A","tags":[{"counterparty":"B"}]}']
+BROKEN = [
+    '{"counterparty":"A"}] junk }',
+    '{"counterparty":"A"}],[{"x":1}',
+    '{"counterparty":"A"}]}',
+    '{"counterparty":"A"},"closed":true},{"x":[1]}',
+    '{"counterparty":"A"}{"x":1}',
+    '{"counterparty":"A"',
+    '[{"counterparty":"A"}]',
+    "{'counterparty':'A'}",
+    '{"counterparty":"A","x":NaN}',
+    "null", "", None,
+]
+
+
+def test_only_whole_objects_are_read(spark):
+    frame = spark.createDataFrame([(text,) for text in WHOLE + BROKEN], "document string")
+    read = [r.counterparty for r in flatten.flatten_json(frame, "document", "counterparty string").collect()]
+    assert read == ["A"] * len(WHOLE) + [None] * len(BROKEN)
+
+
+def test_field_inventory_needs_no_schema(spark):
+    texts = [
+        '{"a":1,"b":"","c":null,"d":{"a":"inner"},"e":[{"f":1}],"g":true}',
+        '{ "a" : 1.5e3 , "\\u0061" : "twice", "A ":false}',
+        '{"a":-7,"b":"x"}', "{}", *BROKEN,
+    ]
+    frame = spark.createDataFrame([(text,) for text in texts], "document string")
+    assert {tuple(r) for r in flatten.field_inventory(frame, "document").collect()} == {
+        ("a", "number", 3), ("a", "string", 1), ("b", "string", 2), ("c", "null", 1), ("d", "object", 1),
+        ("e", "array", 1), ("g", "boolean", 1), ("A ", "boolean", 1),
+    }
