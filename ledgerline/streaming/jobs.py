@@ -58,9 +58,9 @@ def _newest_and_count(log: DataFrame) -> DataFrame:
 
 def start_latest_versions(log: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the newest version and the version count of every trade in the
-    upsert log at ``table``. A late row with an older time never replaces a
+    table of upserts at ``table``. A late row with an older time never replaces a
     newer version; a repeated delivery changes the count only."""
-    return upserts.start_upserts(_newest_and_count(log), table, checkpoint, available_now=available_now)
+    return upserts.start_upserts(_newest_and_count(log), table, "trade_id", checkpoint, available_now=available_now)
 
 
 def latest_versions_table(spark: SparkSession, table: str) -> DataFrame:
@@ -97,7 +97,7 @@ def stream_version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_first_loads(target: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the first-loaded row of every trade id (NULL as one group) in the
-    upsert log at ``table``; an earlier load arriving later replaces it."""
+    table of upserts at ``table``; an earlier load arriving later replaces it."""
     others = [c for c in target.columns if c != "trade_id"]
     first = F.min(
         F.struct(F.col("loaded_at").isNull().alias("_n"), F.col("loaded_at").alias("_l"), *[F.col(c) for c in others])
@@ -105,7 +105,7 @@ def start_first_loads(target: DataFrame, table: str, checkpoint: str, available_
     kept = target.groupBy("trade_id").agg(first.alias("_row")).select(
         "trade_id", *[F.col(f"_row.{c}").alias(c) for c in others]
     )
-    return upserts.start_upserts(kept, table, checkpoint, available_now=available_now)
+    return upserts.start_upserts(kept, table, "trade_id", checkpoint, available_now=available_now)
 
 
 def first_loads_table(spark: SparkSession, table: str) -> DataFrame:
@@ -148,16 +148,31 @@ def stream_recon_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Amount mismatch alerts -------------------------------------------------------------
 
+# How long a target row waits for its source trade.
+PATIENCE = "1 DAY"
 
-def mismatch_alerts(target: DataFrame, source: DataFrame) -> DataFrame:
-    """One alert per streamed target row whose amount differs from its source
-    trade's (both present): a stateless stream-static join, so the alert is
-    emitted in the micro-batch that reads the row. ``alerted_at`` is the time
-    of that micro-batch."""
-    src = source.select("trade_id", "trade_ref", F.col("amount").alias("source_amount"))
-    tgt = target.select("trade_id", F.col("amount").alias("target_amount"), "loaded_at")
-    joined = tgt.join(src, "trade_id", "inner")
-    alerted = F.current_timestamp()
+
+def mismatch_alerts(target: DataFrame, source: DataFrame, patience: str = PATIENCE) -> DataFrame:
+    """One alert per pair of a streamed target row and its streamed source trade
+    whose amounts differ (both present).
+
+    Both sides are streams and Spark keeps them as keyed state, so a
+    micro-batch costs in proportion to its own rows, however large the source
+    is. Source trades are kept for good. A target row is compared in the
+    micro-batch that reads it; when its trade has not arrived yet, it waits
+    for ``patience`` of running time, and its alert follows with the trade.
+    Times are those of arrival, so no row is ever late.
+    """
+    src = source.select(
+        "trade_id", "trade_ref", F.col("amount").alias("source_amount"), F.current_timestamp().alias("_source_at")
+    ).filter("trade_id is not null and source_amount is not null")
+    tgt = target.select(
+        F.col("trade_id").alias("_id"), F.col("amount").alias("target_amount"), "loaded_at", F.current_timestamp().alias("alerted_at")
+    ).filter("_id is not null and target_amount is not null")
+    awaited = F.col("_source_at") <= F.col("alerted_at") + F.expr(f"INTERVAL {patience}")
+    joined = src.withWatermark("_source_at", "0 seconds").join(
+        tgt.withWatermark("alerted_at", "0 seconds"), (F.col("trade_id") == F.col("_id")) & awaited
+    )
     return joined.filter(differ(F.col("source_amount"), F.col("target_amount"))).select(
         "trade_id",
         "trade_ref",
@@ -165,7 +180,7 @@ def mismatch_alerts(target: DataFrame, source: DataFrame) -> DataFrame:
         "target_amount",
         F.abs(F.col("source_amount") - F.col("target_amount")).alias("difference"),
         "loaded_at",
-        alerted.alias("alerted_at"),
+        F.greatest("_source_at", "alerted_at").alias("alerted_at"),
     )
 
 
@@ -176,18 +191,21 @@ def start_mismatch_alerts(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "10 seconds",
+    patience: str = PATIENCE,
 ) -> StreamingQuery:
-    """Append alerts to ``table``. Run continuously, a micro-batch starts every
-    ``interval``, which bounds the time from a row's arrival to its alert."""
-    writer = mismatch_alerts(target, source).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    """Append the alerts of two streams to ``table``. Run continuously, a
+    micro-batch starts every ``interval``, which bounds the time from a row's
+    arrival to its alert."""
+    alerts = mismatch_alerts(target, source, patience)
+    writer = alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.format("parquet").option("path", table).start()
 
 
 def stream_mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target streamed against the source; every amount alert raised."""
+    """Target and source streamed to the end; every amount alert raised."""
     root = work_dir(spark, "stream_mismatch_alerts")
-    target, source = stream_table(spark, data_dir, "tgt_trades"), read_table(spark, data_dir, "src_trades")
+    target, source = stream_table(spark, data_dir, "tgt_trades"), stream_table(spark, data_dir, "src_trades")
     start_mismatch_alerts(target, source, f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
     return read_written(spark, f"{root}/alerts", mismatch_alerts(target, source).schema)
 

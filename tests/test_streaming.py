@@ -89,8 +89,14 @@ def test_not_arrived_and_alerts(spark, odd):
     tgt = read_table(spark, odd, "tgt_trades")
     assert bag(streaming.not_arrived(src, arrivals)) == bag(reconcile.missing_rows(src, tgt, "trade_id"))
 
-    feed2 = Feed(odd, "tgt_trades")
-    run_in_two_halves(spark, feed2, lambda s: streaming.start_mismatch_alerts(s, src, f"{out}/alerts", f"{out}/ck2"))
+    # Source trades arrive in parts too, some after their target rows.
+    feed2, sources = Feed(odd, "tgt_trades"), Feed(odd, "src_trades")
+
+    def start(targets):
+        sources.land(PARTS // 2)
+        return streaming.start_mismatch_alerts(targets, sources.stream(spark), f"{out}/alerts", f"{out}/ck2")
+
+    run_in_two_halves(spark, feed2, start)
     alerts = spark.read.parquet(f"{out}/alerts")
     expected = reconcile.value_mismatches(src, tgt, "trade_id", "amount", carry=["trade_ref"])
     assert bag(alerts.drop("loaded_at", "alerted_at")) == bag(expected)
@@ -156,7 +162,7 @@ def test_a_rerun_micro_batch_lands_once(spark):
     from ledgerline.streaming import upserts
 
     out = tempfile.mkdtemp(prefix="ledgerline-out-")
-    write = upserts.write_upserts(f"{out}/t")
+    write = upserts.write_upserts(f"{out}/t", "k")
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
     second = spark.createDataFrame([(2, "c")], "k bigint, v string")
     write(first, 0)
@@ -166,6 +172,33 @@ def test_a_rerun_micro_batch_lands_once(spark):
     assert got == [(1, "a"), (2, "c")]
 
 
+def test_reads_open_few_folders_however_many_batches(spark, monkeypatch):
+    from ledgerline.streaming import upserts
+
+    monkeypatch.setattr(upserts, "FAN_IN", 3)
+    out = tempfile.mkdtemp(prefix="ledgerline-out-")
+    write = upserts.write_upserts(f"{out}/t", "k")
+    schema = "k bigint, v string"
+    current, opened = {}, []
+    for batch in range(20):
+        rows = {batch % 5: f"a{batch}", 100 + batch: "b"}
+        current |= rows
+        changes = spark.createDataFrame(list(rows.items()), schema).coalesce(1)
+        write(changes, batch)
+        if batch in (8, 13):
+            write(changes, batch)  # runs again after a failure, its runs merged already
+        opened.append(len(upserts.live_runs(spark, f"{out}/t")))
+    # Batches 0-17 are in two runs of nine, 18 and 19 stand alone.
+    assert [(first, last) for first, last, _ in upserts.live_runs(spark, f"{out}/t")] == [(0, 8), (9, 17), (18, 18), (19, 19)]
+    assert max(opened) <= 6
+    got = {r.k: r.v for r in upserts.read_upserts(spark, f"{out}/t", "k", changes.schema).collect()}
+    assert got == current
+    # A merge stopped before its run was named leaves the table as it was.
+    os.remove(f"{out}/t/merged/9-17")
+    again = upserts.read_upserts(spark, f"{out}/t", "k", changes.schema)
+    assert {r.k: r.v for r in again.collect()} == current
+
+
 def test_empty_streams_give_empty_results(spark, odd):
     feed = Feed(odd, "trade_versions")
     out = tempfile.mkdtemp(prefix="ledgerline-out-")
