@@ -1,10 +1,11 @@
 """Phrases whose words stand together more often than chance would have it.
 
-The corpus is cut into shards, and each is mined completely for phrases that
-reach its part of the least count asked for: a phrase that reaches the count in
-the corpus reaches that part in one shard at least. The phrases found in any
-shard are then counted everywhere. In the first pass phrases are 64-bit hashes,
-which can only add candidates; in the second they are counted as they are.
+The corpus is cut into shards, and each is mined completely for words and pairs
+that reach its part of the least count asked for: one that reaches the count in
+the corpus reaches that part in one shard at least. What was found in any shard
+is then counted everywhere, together with the phrases of three words of which
+both pairs were found. In the first pass phrases are 64-bit hashes, which can
+only add candidates; in the second they are counted as they are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import FACTOR, map_batches, text_bytes, written
+from ledgerline.llm.texts import FACTOR, map_batches, portions, text_bytes, written
+from ledgerline.session import ship_package
 
 #: Words in the longest phrase.
 LONGEST = 3
@@ -30,8 +32,10 @@ LEAST = 10
 COVERED = 50
 #: Phrases reported for each language.
 REPORTED = 2000
-#: Words in a shard; three word numbers below 2 ** 21 fit 64 bits.
-SHARD_WORDS = 1 << 20
+#: Words taken apart at a time; three word numbers below 2 ** 21 fit 64 bits.
+RUN_WORDS = 1 << 20
+#: Bytes of text in a shard.
+SHARD_BYTES = 8 << 20
 #: Bits of the filter that holds the candidates, 16 MB whatever their number.
 FILTER_BITS = 1 << 27
 #: Bits in one row while the filter is put together, as Spark's functions fix it.
@@ -42,77 +46,90 @@ BORDER = b"\xff"
 PIECES = bytes.maketrans(b".,;:!?\n\v\f\r", BORDER * 10)
 
 
-class Shard:
-    """The phrases that start in the first ``starts`` of some words in a row,
-    each with its number of occurrences."""
+class Run:
+    """Some words in a row, of which the first ``starts`` may start a phrase."""
 
     def __init__(self, words: list[bytes], starts: int):
         numbers = defaultdict(count(1).__next__, {BORDER: 0})
         ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        self.words = list(numbers)
-        ids = np.append(ids, [0] * (LONGEST - 1))
-        code, whole = np.zeros(starts, np.int64), np.ones(starts, bool)
-        codes = []
-        for at in range(LONGEST):
-            word = ids[at : at + starts]
-            whole = whole & (word > 0)
-            code = code << 21 | word
-            codes.append(code[whole])
-        self.n_words = len(codes[0])
-        self.codes, self.counts = np.unique(np.concatenate(codes), return_counts=True)
-
-    def hashes(self, seed: int) -> np.ndarray:
-        """A 64-bit hash of each phrase."""
+        self.words, self.starts = list(numbers), starts
+        self.ids = np.append(ids, [0] * (LONGEST - 1))
+
+    def places(self, length: int) -> np.ndarray:
+        """Where the phrases of ``length`` words start."""
+        inside = self.ids[: self.starts] > 0
+        for at in range(1, length):
+            inside = inside & (self.ids[at : at + self.starts] > 0)
+        return np.flatnonzero(inside)
+
+    def hashes(self, lang: str) -> tuple[np.ndarray, np.ndarray]:
+        """64-bit hashes of the word and of the pair that start at each place."""
+        seed = xxhash.xxh3_64_intdigest(lang)
         known = np.fromiter((xxhash.xxh3_64_intdigest(word, seed) for word in self.words), np.uint64, len(self.words))
-        known[0] = 0
-        total = np.zeros(len(self.codes), np.uint64)
-        for at in reversed(range(LONGEST)):
-            total = total * FACTOR + known[self.codes >> 21 * at & 0x1FFFFF]
-            total ^= total >> np.uint64(29)
-        return total * FACTOR
-
-    def phrases(self, chosen: np.ndarray) -> list[bytes]:
-        """The words of the chosen phrases, with a space between them."""
-        parts = (self.codes[chosen] >> 21 * at & 0x1FFFFF for at in reversed(range(LONGEST)))
-        return [
-            b" ".join(self.words[number] for number in phrase if number)
-            for phrase in zip(*(part.tolist() for part in parts), strict=True)
-        ]
-
-
-def shards(batch: pa.RecordBatch) -> Iterator[tuple[str, int, Shard]]:
-    """The shards of a batch ``(lang, text)``, with their language and bytes."""
-    langs = np.array(batch.column(0).to_pylist(), object)
-    texts = text_bytes(batch.column(1))
-    for lang in dict.fromkeys(langs):
-        chosen = [texts[at] for at in np.flatnonzero(langs == lang)]
-        words = BORDER.join(chosen).lower().translate(PIECES).replace(BORDER, b" " + BORDER + b" ").split()
-        size = sum(map(len, chosen)) / max(1, len(words))
-        for at in range(0, len(words), SHARD_WORDS):
-            part = words[at : at + SHARD_WORDS + LONGEST - 1]
-            starts = min(SHARD_WORDS, len(part))
-            yield lang, int(size * starts), Shard(part, starts)
+        single = known[self.ids]
+        pair = single[:-1] * FACTOR + single[1:]
+        return single, (pair ^ pair >> np.uint64(29)) * FACTOR
+
+    def counted(self, places: np.ndarray, length: int) -> tuple[list[bytes], np.ndarray]:
+        """The different phrases of ``length`` words at ``places``, with a space
+        between their words, and how often each occurs."""
+        code = np.zeros(len(places), np.int64)
+        for at in range(length):
+            code = code << 21 | self.ids[places + at]
+        codes, counts = np.unique(code, return_counts=True)
+        parts = ((codes >> 21 * at & 0x1FFFFF).tolist() for at in reversed(range(length)))
+        return [b" ".join(map(self.words.__getitem__, phrase)) for phrase in zip(*parts, strict=True)], counts
+
+
+def runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, Run]]:
+    """The words of a batch ``(lang, text)`` with their language and bytes."""
+    for part in portions(batch, 1):
+        langs = np.array(part.column(0).to_pylist(), object)
+        texts = text_bytes(part.column(1))
+        for lang in dict.fromkeys(langs):
+            chosen = [texts[at] for at in np.flatnonzero(langs == lang)]
+            words = BORDER.join(chosen).lower().translate(PIECES).replace(BORDER, b" " + BORDER + b" ").split()
+            size = sum(map(len, chosen)) / max(1, len(words))
+            for at in range(0, len(words), RUN_WORDS):
+                starts = min(RUN_WORDS, len(words) - at)
+                yield lang, int(size * starts), Run(words[at : at + RUN_WORDS + LONGEST - 1], starts)
 
 
 def candidate_filter(docs: DataFrame, least: int) -> np.ndarray:
-    """Bits that are set for the hash of every phrase of ``docs (lang, text)``
-    that may occur ``least`` times."""
+    """Bits that are set for the hash of every word and pair of ``docs (lang,
+    text)`` that may occur ``least`` times in its language."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
-    def mine(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for lang, size, shard in shards(batch):
-            support = max(1, -(-least * size // total))
-            found = shard.counts >= support
-            hashes = shard.hashes(xxhash.xxh3_64_intdigest(lang))[found]
-            # A shard may hold a phrase it does not report support - 1 times.
-            # The sum of these is kept as a phrase of its own, NULL, so that
-            # what is reported beyond it decides.
-            phrases = pa.concat_arrays([pa.array(hashes.view(np.int64)), pa.array([None], pa.int64())])
-            counts = np.append(shard.counts[found] - (support - 1), support - 1)
-            yield pa.RecordBatch.from_arrays([phrases, pa.array(counts)], ["phrase", "n"])
-
-    mined = map_batches(docs, mine, "phrase long, n long")
-    reported = written(mined.groupBy("phrase").agg(F.sum("n").alias("n")), "phrases")
+    def mined(found: list[np.ndarray], size: int) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+        # A shard may hold a phrase it does not report support - 1 times. The
+        # sum of these is kept as a phrase of its own, NULL.
+        support = max(1, -(-least * min(size, SHARD_BYTES) // total))
+        reported = counts >= support
+        phrases = pa.concat_arrays([pa.array(hashes[reported].view(np.int64)), pa.array([None], pa.int64())])
+        beyond = np.append(counts[reported] - (support - 1), support - 1)
+        return pa.RecordBatch.from_arrays([phrases, pa.array(beyond)], ["phrase", "n"])
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for lang, of_run, run in runs(batch):
+                single, pair = run.hashes(lang)
+                found += [single[run.places(1)], pair[run.places(2)]]
+                size += of_run
+                if size >= SHARD_BYTES:
+                    yield mined(found, size)
+                    found, size = [], 0
+        if found:
+            yield mined(found, size)
+
+    ship_package(docs.sparkSession)
+    # Phrases differ within a shard, so there is nothing to add up before the
+    # shuffle. With this many shards no support is above one.
+    dealt = docs.mapInArrow(mine, "phrase long, n long").repartition("phrase")
+    lowest = least if total >= least * SHARD_BYTES else 1
+    counted = dealt.groupBy("phrase").agg(F.sum("n").alias("n"))
+    reported = written(counted.where(F.col("phrase").isNull() | (F.col("n") >= lowest)), "phrases")
     slack = reported.where("phrase is null").agg(F.sum("n")).first()[0] or 0
     bit = F.pmod("phrase", F.lit(FILTER_BITS))
     rows = (
@@ -134,14 +151,22 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, lang: str = "lang", te
     given = docs.select(F.coalesce(f"`{lang}`", F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
     bits = docs.sparkSession.sparkContext.broadcast(candidate_filter(given, least))
 
+    def candidates(hashes: np.ndarray) -> np.ndarray:
+        places = hashes % np.uint64(FILTER_BITS)
+        return bits.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
+
     def recount(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for name, _, shard in shards(batch):
-            places = shard.hashes(xxhash.xxh3_64_intdigest(name)) % np.uint64(FILTER_BITS)
-            chosen = np.flatnonzero(bits.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1)
-            phrases = [b"", *shard.phrases(chosen)]
-            counts = np.append(shard.n_words, shard.counts[chosen])
+        for name, _, run in runs(batch):
+            single, pair = map(candidates, run.hashes(name))
+            words, pairs, triples = map(run.places, (1, 2, 3))
+            chosen = [words[single[words]], pairs[pair[pairs]], triples[pair[triples] & pair[triples + 1]]]
+            phrases, counts = [b""], [np.array([len(words)])]
+            for length, places in enumerate(chosen, 1):
+                found, n = run.counted(places, length)
+                phrases += found
+                counts.append(n)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts)],
+                [pa.array([name] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.concatenate(counts))],
                 ["lang", "phrase", "n"],
             )
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from ledgerline.session import ship_package, work_dir
 WHITE_SPACE = " \t\n\v\f\r"
 #: An odd multiplier for combining 64-bit hashes.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text that a task takes apart at a time.
+PORTION_BYTES = 2 << 20
 
 
 def map_batches(
@@ -41,6 +44,19 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def portions(batch: pa.RecordBatch, text: int, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``size`` bytes in the column ``text``, so
+    that what is made of them stays small; a longer text is alone in its
+    slice."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

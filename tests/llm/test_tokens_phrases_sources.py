@@ -103,17 +103,19 @@ def chatter():
     return [*zip(langs, texts, strict=True), ("en", None), ("en", "a b c " * 5000), ("en", "a b c " * 5000)]
 
 
-@pytest.mark.parametrize("shard_words", [1 << 20, 500, 7])
-def test_collocations_match_counting_everything(spark, chatter, monkeypatch, shard_words):
-    monkeypatch.setattr(collocations, "SHARD_WORDS", shard_words)
-    docs = spark.createDataFrame(chatter[:123 if shard_words > 7 else 121], "lang string, text string").repartition(3)
+@pytest.mark.parametrize("run_words", [1 << 20, 500, 7])
+def test_collocations_match_counting_everything(spark, chatter, monkeypatch, run_words):
+    monkeypatch.setattr(collocations, "RUN_WORDS", run_words)
+    monkeypatch.setattr(collocations, "SHARD_BYTES", 9 * run_words)
+    docs = spark.createDataFrame(chatter[:123 if run_words > 7 else 121], "lang string, text string").repartition(3)
     rows = [tuple(r) for r in docs.collect()]
     for least in (2, 10):
         found = collocations.collocations(docs, least=least, reported=40)
         assert sorted(map(tuple, found.collect())) == phrases_by_hand(rows, least, reported=40)
 
 
-def test_shards_hold_back_only_what_cannot_be_frequent(spark):
+def test_shards_hold_back_only_what_cannot_be_frequent(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SHARD_BYTES", 100)
     # Ten occurrences, spread evenly over five texts in five shards.
     rows = [("en", "x y . " * 2 + f"only{i} here . " * 9) for i in range(5)]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
