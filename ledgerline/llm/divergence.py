@@ -17,14 +17,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import map_batches, text_bytes, written
+from ledgerline.llm.texts import map_batches, portions, text_bytes, written
 from ledgerline.session import ship_package
 
 #: Documents of a language that a kept term occurs in.
@@ -33,6 +33,8 @@ LEAST_DOCUMENTS = 10
 REPORTED_TERMS = 10
 #: Totals held by a task before it passes them on (32 MB).
 HELD_TOTALS = 1 << 22
+#: Bytes of text whose terms are counted together.
+TALLIED_BYTES = 8 << 20
 #: Pairs of sources compared at a time.
 BLOCK = 1 << 18
 
@@ -46,35 +48,45 @@ SHARE = """cast(1 + (cast({n} + 2 as decimal(19,0)) * 1000000000)
 APART = "(({p}) - ({q})) * (({p}) - ({q})) div (({p}) + ({q}))"
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``n`` occurrences of each ``term`` and the ``documents`` with it, by
-    ``lang`` and ``source``; an empty term stands for the source itself.
-    ``docs`` holds ``lang``, ``source`` and ``text``."""
+def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """The terms that ``least_documents`` of a language hold: ``lang``,
+    ``source``, ``term``, its ``n`` occurrences there and ``lang_n`` in the
+    whole language. An empty term stands for each source itself. ``docs``
+    holds ``lang``, ``source`` and ``text``."""
 
     def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in portions(batch, 2, TALLIED_BYTES):
+            yield tallied(part)
+
+    def tallied(part: pa.RecordBatch) -> pa.RecordBatch:
         groups = defaultdict(count().__next__)
-        of_document = np.array([groups[pair] for pair in zip(*(batch.column(at).to_pylist() for at in (0, 1)), strict=True)])
-        found = [TERM.findall(text.lower()) for text in text_bytes(batch.column(2))]
+        pairs = zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
+        of_document = np.fromiter(map(groups.__getitem__, pairs), np.int64, len(part))
+        found = [TERM.findall(text.lower()) for text in text_bytes(part.column(2))]
         numbers = defaultdict(count(1).__next__, {b"": 0})
-        terms = np.fromiter((numbers[term] for document in found for term in document), np.int64)
+        terms = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int64)
         documents = np.repeat(np.arange(len(found)), list(map(len, found)))
         held, n = np.unique(documents * len(numbers) + terms, return_counts=True)
-        places = of_document[held // len(numbers)] * len(numbers) + held % len(numbers)
-        rows, at = np.unique(np.concatenate([places, of_document * len(numbers)]), return_inverse=True)
-        at = at[: len(places)]
-        totals = np.zeros((2, len(rows)), np.int64)
-        np.add.at(totals[0], at, n)
-        np.add.at(totals[1], at, 1)
+        # A source counts as a term that no document holds.
+        places = np.concatenate([of_document[held // len(numbers)] * len(numbers) + held % len(numbers), np.arange(len(groups)) * len(numbers)])
+        order = np.argsort(places, kind="stable")
+        firsts = np.flatnonzero(np.diff(places[order], prepend=-1))
+        n, holding = (np.append(column, [0] * len(groups))[order] for column in (n, np.ones_like(n)))
+        rows = places[order][firsts]
         names, words = list(groups), list(numbers)
-        langs, sources = zip(*(names[group] for group in rows // len(numbers)), strict=True)
-        spelled = pa.array([words[term] for term in rows % len(numbers)], pa.binary()).cast(pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(langs), pa.array(sources), spelled, pa.array(totals[0]), pa.array(totals[1])],
+        langs, sources = (pa.array(column).take(pa.array(rows // len(numbers))) for column in zip(*names, strict=True))
+        spelled = pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(rows % len(numbers)))
+        return pa.RecordBatch.from_arrays(
+            [langs, sources, spelled, pa.array(np.add.reduceat(n, firsts)), pa.array(np.add.reduceat(holding, firsts))],
             ["lang", "source", "term", "n", "documents"],
         )
 
-    counted = map_batches(docs, tally, "lang string, source string, term string, n long, documents long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    # All rows of a term meet in one task, a few for every portion of text.
+    dealt = map_batches(docs, tally, "lang string, source string, term string, n long, documents long").repartition("lang", "term")
+    counted = dealt.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    whole = Window.partitionBy("lang", "term")
+    spread = counted.withColumns({"documents": F.sum("documents").over(whole), "lang_n": F.sum("n").over(whole)})
+    return spread.where((F.col("term") == "") | (F.col("documents") >= least_documents)).drop("documents")
 
 
 def apart(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -148,11 +160,9 @@ def source_divergence(
     result.
     """
     given = docs.select(*(F.coalesce(f"`{name}`", F.lit("")).alias(to) for name, to in ((lang, "lang"), (source, "source"), (text, "text"))))
-    counted = written(term_counts(given), "terms")
-    spread = counted.where("term != ''").groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"))
-    kept = written(spread.where(F.col("documents") >= least_documents).drop("documents"), "terms")
-    held = written(counted.drop("documents").join(kept, ["lang", "term"]), "terms")
-
+    counted = written(term_counts(given, least_documents), "terms")
+    held = counted.where("term != ''")
+    kept = held.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n"))
     sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     alike = held.groupBy("lang", "source", "n").agg(F.count("*").alias("times"))
     found = alike.groupBy("lang", "source").agg(
