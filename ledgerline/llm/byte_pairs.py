@@ -19,8 +19,10 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import kept_row, map_batches
+from ledgerline.llm.texts import kept_row, map_batches, portions
 
 #: How a text is split into the pieces that are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,14 +49,24 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.ends: dict[int, tuple[list, list, bool]] = {}
+        # How tokens begin, as a tree: the node and token that a byte leads to.
+        nodes = defaultdict(count(1).__next__, {b"": 0})
+        self.tree: dict[int, tuple[int, int]] = {}
+        for token, rank in ranks.items():
+            for n in range(1, len(token)):
+                step = nodes[token[: n - 1]] << 8 | token[n - 1]
+                self.tree[step] = nodes[token[:n]], self.tree.get(step, (0, -1))[1]
+            step = nodes[token[:-1]] << 8 | token[-1]
+            self.tree[step] = self.tree.get(step, (0, -1))[0], rank
         self.forget()
 
     def forget(self) -> None:
-        """Drop all states but the first."""
-        self.states: list[tuple] = [((b"", -1, ()),)]
+        """Drop all states but the first. A state lists, for each row that a
+        token may continue, the node its bytes lead to, the row's last token
+        and the tokens not emitted yet."""
+        self.states: list[tuple] = [((0, -1, ()),)]
         self.numbers = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
@@ -85,7 +97,8 @@ class Transducer:
         """Whether two tokens stay as they are side by side; -1 is the start.
         They do unless parts at their border make a pair that is merged before
         either part is merged away from the border."""
-        known = self.pairs.get((left, right))
+        pair = left << 32 | right
+        known = self.pairs.get(pair)
         if known is None:
             firsts, _, known = self.edges(right)
             if left >= 0 and known:
@@ -98,30 +111,34 @@ class Transducer:
                         known = False
                         break
                     i, j = i + (a_ends <= b_ends), j + (b_ends <= a_ends)
-            self.pairs[left, right] = known
+            self.pairs[pair] = known
         return known
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens emitted on the way."""
         rows, ended = [], None
-        for since, last, waiting in self.states[state]:
-            since += bytes([byte])
-            token = self.ranks.get(since)
-            if ended is None and token is not None and self.neighbours(last, token):
-                ended = (b"", token, (*waiting, token))
-            if since in self.beginnings:
-                rows.append((since, last, waiting))
+        for node, last, waiting in self.states[state]:
+            found = self.tree.get(node << 8 | byte)
+            if found is None:
+                continue
+            following, token = found
+            if token >= 0 and ended is None and self.neighbours(last, token):
+                ended = (*waiting, token)
+            if following:
+                rows.append((following, last, waiting))
         if ended is None:
             raise ValueError("the vocabulary lacks a token for a single byte")
-        rows.append(ended)
-        shared = 0
-        while all(len(row[2]) > shared and row[2][shared] == ended[2][shared] for row in rows):
-            shared += 1
-        following = tuple((since, last, waiting[shared:]) for since, last, waiting in rows)
+        shared = min([len(ended), *(len(row[2]) for row in rows)])
+        for _, _, waiting in rows:
+            while waiting[:shared] != ended[:shared]:
+                shared -= 1
+        if shared:
+            rows = [(node, last, waiting[shared:]) for node, last, waiting in rows]
+        following = (*rows, (0, ended[-1], ended[shared:]))
         number = self.numbers.setdefault(following, len(self.states))
         if number == len(self.states):
             self.states.append(following)
-        return number, ended[2][:shared]
+        return number, ended[:shared]
 
     def encode(self, text: bytes) -> list[int]:
         """The tokens of one piece of text."""
@@ -214,13 +231,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFr
 
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         known, split = pieces_of(ranks.value), splitter(newer)
-        found = [
-            b"".join(map(known.__getitem__, split(text))) if text else b""
-            for text in batch.column(1).to_pylist()
-        ]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-        yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["row", "ids"])
+        for part in portions(batch, 1):
+            found = [
+                b"".join(map(known.__getitem__, split(text))) if text else b""
+                for text in part.column(1).to_pylist()
+            ]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.RecordBatch.from_arrays([part.column(0), ids], ["row", "ids"])
 
     given = docs.select(kept_row(*(c for c in docs.columns if c != text)).alias("row"), F.col(f"`{text}`"))
     return map_batches(given, encode, f"row {given.schema['row'].dataType.simpleString()}, ids array<int>")
