@@ -25,6 +25,9 @@ PERIOD = 1000
 BLOCK_CHARS = 65_536
 #: Documents that one task puts in order, on average.
 BUCKET_ROWS = 20_000
+#: Stretches of the schedule that are sent to all tasks, a few kilobytes each at
+#: most; more are joined like any other table.
+BROADCAST_STRETCHES = 20_000
 #: Target weights; the weight of ``None`` is dealt equally to the sources not named.
 WEIGHTS = {"src0": 0.2, "src1": 0.1, "src2": 0.1, "src3": 0.05, None: 0.55}
 
@@ -137,17 +140,18 @@ def mix_sources(
     given = docs.select(
         F.struct("*").alias("row"),
         F.col(f"`{source}`").alias("stream"),
+        # Plain equality lets the joins below use the order of the window.
+        F.coalesce(f"`{source}`", F.lit("")).alias("named"),
+        F.col(f"`{source}`").isNull().alias("unnamed"),
         (F.coalesce(F.char_length(f"`{text}`"), F.lit(0)) + 1).cast("long").alias("size"),
         F.xxhash64(f"`{identifier}`").alias("turn"),
     )
     buckets = docs.count() // BUCKET_ROWS + 1
     given = given.withColumn("bucket", F.pmod("turn", F.lit(buckets)))
-    totals = given.groupBy("stream", "bucket").agg(F.sum("size").alias("total"))
-    before = Window.partitionBy("stream").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col("stream").alias("of_stream"), F.col("bucket").alias("of_bucket"),
-        F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"),
-    )
+    part = ["unnamed", "named", "bucket"]
+    totals = given.groupBy("stream", *part).agg(F.sum("size").alias("total"))
+    before = Window.partitionBy("unnamed", "named").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
     lengths = {row[0]: -(-row[1] // block_chars) for row in totals.groupBy("stream").agg(F.sum("total")).collect()}
 
     spark = docs.sparkSession
@@ -158,14 +162,15 @@ def mix_sources(
     schedule = spark.createDataFrame(
         plan, "for_stream string, first long, last long, share int, start long, slots array<int>"
     )
-    inside = Window.partitionBy("stream", "bucket").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    if len(plan) <= BROADCAST_STRETCHES:
+        schedule = F.broadcast(schedule)
+    inside = Window.partitionBy(*part).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     placed = given.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    same = F.col("stream").eqNullSafe(F.col("of_stream")) & (F.col("bucket") == F.col("of_bucket"))
-    blocks = placed.join(offsets, same).withColumn("block", F.floor((F.col("offset") + F.col("inside")) / block_chars))
+    blocks = placed.join(offsets, part).withColumn("block", F.floor((F.col("offset") + F.col("inside")) / block_chars))
     due = F.col("stream").eqNullSafe(F.col("for_stream")) & F.col("block").between(F.col("first"), F.col("last"))
     turn = F.col("block") - F.col("first")
     slot = (F.col("start") + F.floor(turn / F.col("share"))) * period + F.get("slots", (turn % F.col("share")).cast("int"))
-    return blocks.join(F.broadcast(schedule), due).select(
+    return blocks.join(schedule, due).select(
         "row", "stream", "block", slot.alias("slot"), "turn", (slot / end).alias("progress")
     )
 
