@@ -10,6 +10,7 @@ in the input, so an earlier mix of sources is kept and nothing is shuffled.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -34,11 +35,19 @@ POOL = 2048
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def added_tokens(vocabulary_path: str) -> dict[str, int]:
+    """The strings that a vocabulary file of the ``tokenizers`` library takes as
+    one token wherever they stand in a text, with their ids."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The encoder of a rank file (``base64 token, rank`` per line)."""
+def encoding(ranks: bytes, added: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """The encoder of a rank file (``base64 token, rank`` per line) with the
+    ``added`` tokens."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(added))
 
 
 def fill_closest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -86,14 +95,19 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def pack_documents(
-    docs: DataFrame, ranks_path: str, text: str = "text", capacity: int = CAPACITY, end_id: int = END_ID
+    docs: DataFrame,
+    ranks_path: str,
+    text: str = "text",
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    added: dict[str, int] | None = None,
 ) -> DataFrame:
     """Tokenise ``docs`` and cut them into the pieces of packed sequences.
 
     Returns, per piece, ``row`` (the caller's row as a struct, without the
     text), ``start`` (ids of the document before it), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and ``ids`` as
-    little-endian 32-bit integers. Every document ends with ``end_id``, so
+    little-endian 32-bit integers. Strings in ``added`` are one token each. Every document ends with ``end_id``, so
     NULL and empty texts have one id. All but the last few sequences of an
     input partition are full or nearly so; the rest of a sequence is padding.
     """
@@ -103,13 +117,13 @@ def pack_documents(
         ranks = spark.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks.value)
+        encoder = encoding(ranks.value, tuple((added or {}).items()))
         sequence = TaskContext.get().partitionId() << 40
         pool: list[tuple] = []  # row, start, ids, doc_tokens of the remainders not yet packed
         for batch in batches:
             pieces: list[tuple] = []
             for at in range(len(batch)):
-                ids = encoder.encode_ordinary(batch.column(1)[at].as_py() or "")
+                ids = encoder.encode(batch.column(1)[at].as_py() or "", allowed_special="all")
                 ids = np.array([*ids, end_id], "<u4")
                 row, whole = batch.column(0).slice(at, 1), len(ids) // capacity * capacity
                 for start in range(0, whole, capacity):
@@ -166,7 +180,8 @@ def packed_sequences(spark, data_dir: str) -> DataFrame:
     """Every piece of every document in sequences of 1024 tokens, with a
     checksum of its ids. The vocabulary lies in the folder TOKENIZER_DIR."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    packed = pack_documents(docs, f"{vocabulary}.tiktoken", added=added_tokens(f"{vocabulary}.json"))
     return packed.select(
         "row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

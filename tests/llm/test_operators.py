@@ -121,6 +121,24 @@ def test_versions_of_a_form_text_are_one_class(documents):
     assert {r["class_size"] for r in found.collect()} == {151}
 
 
+def test_texts_with_every_fifth_word_changed_are_found(documents):
+    # Each text and its copy at the limit of similarity, against all pairs.
+    texts = []
+    for i in range(150):
+        words = [f"w{word}" for word in random.Random(i).sample(range(10_000), 200)]
+        texts += [words, [f"x{at}" if at % 5 == i % 5 else word for at, word in enumerate(words)]]
+    found = near_copies.near_copy_classes(documents(*(" ".join(t) for t in texts))).collect()
+    classes = {r["doc_id"]: r["class_id"] for r in found}
+    assert sum(classes[i] == classes[i + 1] for i in range(0, 300, 2)) >= 0.95 * 150
+    assert len(set(classes.values())) >= 150
+
+
+def test_one_row_of_a_repeated_row_is_kept(documents):
+    text = " ".join(prose(3))
+    found = near_copies.near_copy_classes(documents(text, text, text + " end", "else", doc_id=[4, 4, 5, None]))
+    assert sorted((r["class_size"], r["kept"]) for r in found.collect()) == [(1, True), (3, False), (3, False), (3, True)]
+
+
 def test_word_marks_differ_by_two_an_edit_at_most():
     words = near_copies.word_hashes([w.encode() for w in prose(4, 400)])
     for n in (1, 10, 60):
@@ -208,7 +226,10 @@ def test_packed_pieces_give_the_documents_back(documents, ranks_path):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(ranks_path), "byte_bpe_50k.json"))
     texts = [" ".join(prose(i, 40 * i)) for i in range(25)] + [None, "", "Käse  \n\n über"]
-    pieces = packing.pack_documents(documents(*texts), ranks_path).orderBy("row.doc_id", "start").collect()
+    # Made-up texts that spell out the token between documents.
+    texts += ["<|endoftext|>", "one<|endoftext|> two <|endoftext|><|endoftext|>\n", "<|endoftext |> <|end"]
+    added = packing.added_tokens(os.path.join(os.path.dirname(ranks_path), "byte_bpe_50k.json"))
+    pieces = packing.pack_documents(documents(*texts), ranks_path, added=added).orderBy("row.doc_id", "start").collect()
     for i, text in enumerate(texts):
         own = [p for p in pieces if p["row"]["doc_id"] == i]
         ids = np.frombuffer(b"".join(p["ids"] for p in own), "<u4").tolist()
