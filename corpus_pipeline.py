@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.exact_copies import drop_exact_copies
 from ledgerline.llm.mixing import in_mixed_order
 from ledgerline.llm.near_copies import drop_near_copies
-from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.packing import added_tokens, pack_documents
 from ledgerline.llm.quality_rules import keep_good_documents
 from ledgerline.llm.texts import in_file_order, written
 
@@ -42,8 +42,9 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of the packed sequences, with their token ids. The sequences
     follow the order of the mix."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    packed = pack_documents(in_file_order(docs.select("doc_id", "text")), ranks)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    added = added_tokens(f"{vocabulary}.json")
+    packed = pack_documents(in_file_order(docs.select("doc_id", "text")), f"{vocabulary}.tiktoken", added=added)
     return packed.select("row.doc_id", *(F.col(c) for c in packed.columns if c != "row"))
 
 
