@@ -11,7 +11,8 @@ The transducer reads bytes. Its state holds the rows that a token may still
 continue: how far into which tokens the bytes since their ends lead, and the
 tokens that the rows don't share yet. Tokens that all of them share are
 emitted, which happens within a few bytes. States and transitions are made
-when first met and looked up after that.
+when first met and looked up after that. Once there are many, the ends of rare
+words are followed without being remembered.
 """
 
 from __future__ import annotations
@@ -37,8 +38,10 @@ from ledgerline.llm.texts import kept_row, map_batches, portions
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for texts with ``newer`` letters or numbers, which count as neither.
 SPLIT_NEWER = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\P{L}newer]+| ?[^\P{N}newer]+| ?(?:[^\s\p{L}\p{N}]|[newer])+|\s+(?!\S)|\s+"""
-#: Transitions, and pieces with their tokens, that a worker remembers.
-REMEMBERED = 300_000
+#: Transitions that a worker remembers.
+REMEMBERED_MOVES = 50_000
+#: Pieces with their tokens, and pairs of tokens, that a worker remembers.
+REMEMBERED = 500_000
 #: Tokens decoded at a time.
 DECODED_TOKENS = 65_536
 
@@ -51,21 +54,21 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pairs: dict[int, bool] = {}
         self.ends: dict[int, tuple[list, list, bool]] = {}
-        # How tokens begin, as a tree: the node and token that a byte leads to.
+        # How tokens begin, as a tree: what a byte leads to from each node, as
+        # the next branches, their number and the token that ends there.
         nodes = defaultdict(count(1).__next__, {b"": 0})
-        self.tree: dict[int, tuple[int, int]] = {}
-        for token, rank in ranks.items():
+        for token in ranks:
             for n in range(1, len(token)):
-                step = nodes[token[: n - 1]] << 8 | token[n - 1]
-                self.tree[step] = nodes[token[:n]], self.tree.get(step, (0, -1))[1]
-            step = nodes[token[:-1]] << 8 | token[-1]
-            self.tree[step] = self.tree.get(step, (0, -1))[0], rank
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all states but the first. A state lists, for each row that a
-        token may continue, the node its bytes lead to, the row's last token
-        and the tokens not emitted yet."""
+                nodes[token[:n]]
+        self.branches: list[dict[int, tuple]] = [{} for _ in nodes]
+        for start, node in nodes.items():
+            if start:
+                self.branches[nodes[start[:-1]]][start[-1]] = self.branches[node], node, ranks.get(start, -1)
+        for token, rank in ranks.items():
+            if token not in nodes:
+                self.branches[nodes[token[:-1]]][token[-1]] = None, 0, rank
+        # A state lists, for each row that a token may continue, the node its
+        # bytes lead to, the row's last token and the tokens not emitted yet.
         self.states: list[tuple] = [((0, -1, ()),)]
         self.numbers = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
@@ -111,6 +114,8 @@ class Transducer:
                         known = False
                         break
                     i, j = i + (a_ends <= b_ends), j + (b_ends <= a_ends)
+            if len(self.pairs) >= REMEMBERED:
+                self.pairs.clear()
             self.pairs[pair] = known
         return known
 
@@ -118,10 +123,10 @@ class Transducer:
         """The next state and the tokens emitted on the way."""
         rows, ended = [], None
         for node, last, waiting in self.states[state]:
-            found = self.tree.get(node << 8 | byte)
+            found = self.branches[node].get(byte)
             if found is None:
                 continue
-            following, token = found
+            _, following, token = found
             if token >= 0 and ended is None and self.neighbours(last, token):
                 ended = (*waiting, token)
             if following:
@@ -140,16 +145,49 @@ class Transducer:
             self.states.append(following)
         return number, ended[:shared]
 
+    def follow(self, state: int, text: bytes) -> list[int]:
+        """The tokens not emitted yet in ``state`` and those of ``text`` after
+        it, without making states."""
+        start, pairs = self.branches[0], self.pairs
+        # Rows are linked from their last token back to the first.
+        rows = []
+        for node, last, waiting in self.states[state]:
+            row = (last, None)
+            for token in waiting:
+                row = (token, row)
+            rows.append((self.branches[node], row))
+        for byte in text:
+            following, ended = [], None
+            for branches, row in rows:
+                found = branches.get(byte)
+                if found is not None:
+                    child, _, token = found
+                    if token >= 0 and ended is None:
+                        fit = pairs.get(row[0] << 32 | token)
+                        if fit or (fit is None and self.neighbours(row[0], token)):
+                            ended = (token, row)
+                    if child is not None:
+                        following.append((child, row))
+            if ended is None:
+                raise ValueError("the vocabulary lacks a token for a single byte")
+            following.append((start, ended))
+            rows = following
+        tokens, row = [], rows[-1][1]
+        while row[1] is not None:
+            tokens.append(row[0])
+            row = row[1]
+        return tokens[::-1]
+
     def encode(self, text: bytes) -> list[int]:
         """The tokens of one piece of text."""
         if text in self.ranks:
             return [self.ranks[text]]
-        if len(self.moves) > REMEMBERED:
-            self.forget()
         found, state, moves = [], 0, self.moves
-        for byte in text:
+        for at, byte in enumerate(text):
             known = moves.get(state << 8 | byte)
             if known is None:
+                if len(moves) >= REMEMBERED_MOVES:
+                    return found + self.follow(state, text[at:])
                 known = moves[state << 8 | byte] = self.move(state, byte)
             state, emitted = known
             if emitted:
