@@ -65,6 +65,23 @@ def test_ngram_probabilities_add_up_to_one():
         assert np.exp(model.log_probabilities(every)).sum() == pytest.approx(1, abs=0.02)
 
 
+def test_runs_of_one_byte_count_once():
+    assert [quality_rules.without_runs(t) for t in (b"", b"a", b"the&&& tttoo", b"\x00\x00\xff")] == [
+        b"", b"a", b"the& to", b"\x00\xff",
+    ]
+
+
+def test_quality_verdicts_agree_with_labels(spark, data_root):
+    """Of the documents that pass the word rules, a tenth of those labelled bad
+    may stay and one in fifty of those labelled good may go."""
+    folder = f"{data_root}/sf0.01"
+    verdicts = quality_rules.quality_rules(spark, folder).where("not base_failed")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    shares = verdicts.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    kept = {row[0]: row[1] for row in shares}
+    assert kept[0] <= 0.1 and kept[1] >= 0.98
+
+
 def test_quality_drops_symbols_and_keeps_prose(documents):
     good = [" ".join(prose(i)) for i in range(60)]
     noisy = [" ".join(w + "$%&"[i % 3] * 3 for i, w in enumerate(prose(100 + n))) for n in range(3)]
