@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -38,6 +39,8 @@ from ledgerline.llm.texts import kept_row, map_batches, portions
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for texts with ``newer`` letters or numbers, which count as neither.
 SPLIT_NEWER = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\P{L}newer]+| ?[^\P{N}newer]+| ?(?:[^\s\p{L}\p{N}]|[newer])+|\s+(?!\S)|\s+"""
+#: The same with the characters of each kind written out, which ``re`` needs.
+SPLIT_LISTED = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{s}{L}{N}]+|[{s}]+(?![^{s}])|[{s}]+"
 #: Transitions that a worker remembers.
 REMEMBERED_MOVES = 50_000
 #: Pieces with their tokens, and pairs of tokens, that a worker remembers.
@@ -147,36 +150,40 @@ class Transducer:
 
     def follow(self, state: int, text: bytes) -> list[int]:
         """The tokens not emitted yet in ``state`` and those of ``text`` after
-        it, without making states."""
-        start, pairs = self.branches[0], self.pairs
-        # Rows are linked from their last token back to the first.
-        rows = []
-        for node, last, waiting in self.states[state]:
-            row = (last, None)
-            for token in waiting:
-                row = (token, row)
-            rows.append((self.branches[node], row))
-        for byte in text:
-            following, ended = [], None
-            for branches, row in rows:
-                found = branches.get(byte)
-                if found is not None:
-                    child, _, token = found
-                    if token >= 0 and ended is None:
-                        fit = pairs.get(row[0] << 32 | token)
-                        if fit or (fit is None and self.neighbours(row[0], token)):
-                            ended = (token, row)
-                    if child is not None:
-                        following.append((child, row))
-            if ended is None:
+        it, without making states. For each place in the text it notes the
+        token that ends there and where that begins; rows of the state begin
+        before the text and count down from -1."""
+        root, pairs, size = self.branches[0], self.pairs, len(text)
+        ends, begins = [-1] * (size + 1), [0] * (size + 1)
+        rows = self.states[state]
+        # The last row begins with the text; longer tokens come first.
+        for begin in range(-len(rows), size):
+            if begin < 0:
+                node, last, _ = rows[begin]
+                branches, at = self.branches[node], 0
+            elif begin:
+                branches, last, at = root, ends[begin], begin
+            else:
+                continue
+            while at < size:
+                found = branches.get(text[at])
+                if found is None:
+                    break
+                at += 1
+                branches, _, token = found
+                if token >= 0 and ends[at] < 0:
+                    fit = pairs.get(last << 32 | token)
+                    if fit or (fit is None and self.neighbours(last, token)):
+                        ends[at], begins[at] = token, begin
+                if branches is None:
+                    break
+            if begin >= 0 and ends[begin + 1] < 0:
                 raise ValueError("the vocabulary lacks a token for a single byte")
-            following.append((start, ended))
-            rows = following
-        tokens, row = [], rows[-1][1]
-        while row[1] is not None:
-            tokens.append(row[0])
-            row = row[1]
-        return tokens[::-1]
+        tokens, at = [], size
+        while at > 0:
+            tokens.append(ends[at])
+            at = begins[at]
+        return [*rows[at or -1][2], *reversed(tokens)]
 
     def encode(self, text: bytes) -> list[int]:
         """The tokens of one piece of text."""
@@ -230,12 +237,22 @@ def newer_characters() -> str:
     return "".join(c for c in regex.findall(either, characters) if c not in known)
 
 
+def listed_characters(kind: str, without: str, end: int = 0x10000) -> str:
+    """The characters below ``end`` of a ``regex`` class, as ranges."""
+    every = "".join(chr(code) for code in range(end) if not 0xD800 <= code < 0xE000)
+    codes = np.array([ord(c) for c in regex.findall(kind, every) if c not in without])
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(f"\\u{run[0]:04x}-\\u{run[-1]:04x}" for run in runs)
+
+
 @lru_cache(maxsize=1)
 def splitter(newer: str) -> Callable[[str], list[str]]:
-    """A function that splits a text into pieces."""
-    split, rare = regex.compile(SPLIT).findall, frozenset(newer)
-    split_newer = regex.compile(SPLIT_NEWER.replace("newer", newer)).findall if newer else split
-    return lambda text: split(text) if text.isascii() or rare.isdisjoint(text) else split_newer(text)
+    """A function that splits a text into pieces. ``re`` takes half the time of
+    ``regex`` as long as no character needs more than 16 bits."""
+    kinds = {name: listed_characters(kind, newer) for name, kind in (("L", r"\p{L}"), ("N", r"\p{N}"), ("s", r"\s"))}
+    split = re.compile(SPLIT_LISTED.format(**kinds)).findall
+    split_any = regex.compile(SPLIT_NEWER.replace("newer", newer) if newer else SPLIT).findall
+    return lambda text: split(text) if len(text.encode("utf-16-le")) == 2 * len(text) else split_any(text)
 
 
 class StreamedText:
