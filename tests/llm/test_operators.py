@@ -150,6 +150,27 @@ def test_texts_with_every_fifth_word_changed_are_found(documents):
     assert len(set(classes.values())) >= 150
 
 
+def test_near_copies_in_a_crowd_meet_by_rare_words(documents, monkeypatch):
+    # Texts that share a passage, each second one with a copy of which every eighth word is changed.
+    monkeypatch.setattr(near_copies, "CROWDED", 2)
+    passage, texts = prose(5, 90), []
+    for i in range(40):
+        own = [f"w{word}" for word in random.Random(i // 2).sample(range(100_000), 90)]
+        words = passage + own if i % 4 < 2 else passage + [f"{word}x{i}" for word in own]
+        texts.append([f"y{i}x{at}" if i % 2 and at % 8 == 3 else word for at, word in enumerate(words)])
+    docs = documents(*(" ".join(t) for t in texts))
+    classes = {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(docs).collect()}
+    assert classes == {i: i - 1 if i % 4 == 1 else i for i in range(40)}
+
+    sketched = near_copies.sketch_texts(docs.select(F.struct("doc_id").alias("row"), "text"))
+    words = near_copies.rare_words(sketched.select(F.col("row.doc_id").alias("node"), "spelled"))
+    groups = {}
+    for node, word in words.collect():
+        groups.setdefault(word, set()).add(node)
+    met = {pair for group in groups.values() for pair in itertools.combinations(sorted(group), 2)}
+    assert {(i, i + 1) for i in range(0, 40, 4)} <= met and len(met) < 100
+
+
 def test_one_row_of_a_repeated_row_is_kept(documents):
     text = " ".join(prose(3))
     found = near_copies.near_copy_classes(documents(text, text, text + " end", "else", doc_id=[4, 4, 5, None]))
