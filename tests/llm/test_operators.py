@@ -71,6 +71,22 @@ def test_runs_of_one_byte_count_once():
     ]
 
 
+def test_long_ngrams_score_as_in_one_memory(documents, monkeypatch):
+    """Scores do not depend on how n-grams are dealt out, or on how many every
+    task holds."""
+    texts = [" ".join(prose(i)[: 30 + i]) for i in range(40)]
+    single = [quality_rules.without_runs(t.encode()) for t in texts]
+    owners, grams, counts = next(quality_rules.distinct_grams(single, 5))
+    keys, n = np.unique(grams, return_counts=True)
+    scores = quality_rules.kneser_ney(keys, n.astype(float), 5).log_probabilities(grams)
+    expected = -np.bincount(owners, counts * scores) / np.array(list(map(len, single)))
+    monkeypatch.setattr(quality_rules, "SHARD_GRAMS", 100)
+    for common in (0, len(keys) // 2, len(keys)):
+        monkeypatch.setattr(quality_rules, "COMMON_GRAMS", common)
+        judged = quality_rules.judge_quality(documents(*texts)).select("row.doc_id", "long_log_perplexity")
+        assert [r[1] for r in sorted(judged.collect())] == pytest.approx(list(expected))
+
+
 def test_quality_verdicts_agree_with_labels(spark, data_root):
     """Of the documents that pass the word rules, a tenth of those labelled bad
     may stay and one in fifty of those labelled good may go."""
