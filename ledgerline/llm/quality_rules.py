@@ -31,8 +31,12 @@ from ledgerline.session import ship_package
 
 #: Characters counted as symbols.
 SYMBOLS = "#*$%&|<>"
-#: Bytes handled at once; a longer text is cut into such slices.
+#: A longer text is cut into such slices.
 SLICE_BYTES = 1 << 21
+#: Bytes whose n-grams are sorted at once, which takes many times their memory.
+SORTED_BYTES = 1 << 19
+#: Counts that a task gathers before it adds them up.
+GATHERED_GRAMS = 1 << 20
 #: Bytes in a short n-gram.
 SHORT = 3
 #: Long n-grams whose scores every task holds, at most.
@@ -86,7 +90,7 @@ def without_runs(text: bytes) -> bytes:
 
 def distinct_grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The distinct packed n-grams of each text: the text's number, the n-gram
-    and how often it ends in the text, about ``SLICE_BYTES`` at a time. Zero
+    and how often it ends in the text, for about ``SORTED_BYTES`` at a time. Zero
     bytes stand before every text; a text longer than a slice is cut, with the
     n-grams across the cut kept."""
     parts, size = [], 0
@@ -99,7 +103,7 @@ def distinct_grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray,
                 packed = (packed << np.uint64(8)) | piece[at : at + len(packed)]
             parts.append(packed)
             size += len(packed)
-            if size >= SLICE_BYTES:
+            if size >= SORTED_BYTES:
                 yield _counted(parts, order)
                 parts, size = [], 0
     if parts:
@@ -117,20 +121,28 @@ def count_ngrams(docs: DataFrame, text: str, order: int) -> DataFrame:
     from making its own n-grams look ordinary."""
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        found, size = [], 0
         for part in portions(batch, 0):
             for _, grams, _ in distinct_grams(list(map(without_runs, text_bytes(part.column(0)))), order):
                 found.append(np.unique(grams, return_counts=True))
-        keys, owner = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-        counts = np.bincount(owner, np.concatenate([n for _, n in found]), len(keys))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], ["gram", "n"]
-        )
+                size += len(found[-1][0])
+                if size >= GATHERED_GRAMS:
+                    yield _added_up(found)
+                    found, size = [], 0
+        if found:
+            yield _added_up(found)
 
     counted = map_batches(docs.select(F.col(f"`{text}`")), count, "gram long, n long")
     return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def _added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    grams, counts = (np.concatenate(column).astype(np.int64) for column in zip(*found, strict=True))
+    summed = pa.table({"gram": grams, "n": counts}).group_by("gram", use_threads=False).aggregate([("n", "sum")])
+    columns = [summed[name].combine_chunks() for name in ("gram", "n_sum")]
+    return pa.RecordBatch.from_arrays(columns, ["gram", "n"])
+
+
 def short_model(counted: DataFrame) -> NgramModel:
     """The model of short n-grams ``(gram, n)``, of which the driver gets at
     most ``256 ** SHORT``."""
