@@ -187,6 +187,21 @@ def test_near_copies_in_a_crowd_meet_by_rare_words(documents, monkeypatch):
     assert {(i, i + 1) for i in range(0, 40, 4)} <= met and len(met) < 100
 
 
+def test_texts_of_few_words_meet_only_near_copies_in_a_crowd(documents):
+    # Texts that share a passage and draw the rest from 300 words; every fifth word of the last ten is changed.
+    passage, texts = prose(5, 60), []
+    for i in range(60):
+        texts.append(passage + [f"w{word}" for word in random.Random(i).choices(range(300), k=90)])
+    texts += [[f"x{at}" if at % 5 == i % 5 else word for at, word in enumerate(texts[i])] for i in range(10)]
+    docs = documents(*(" ".join(t) for t in texts))
+    sketched = near_copies.sketch_texts(docs.select(F.struct("doc_id").alias("row"), "text"))
+    groups = {}
+    for node, run in near_copies.rare_words(sketched.select(F.col("row.doc_id").alias("node"), "spelled")).collect():
+        groups.setdefault(run, set()).add(node)
+    met = {pair for group in groups.values() for pair in itertools.combinations(sorted(group), 2)}
+    assert {(i, 60 + i) for i in range(10)} <= met and len(met) < 200
+
+
 def test_one_row_of_a_repeated_row_is_kept(documents):
     text = " ".join(prose(3))
     found = near_copies.near_copy_classes(documents(text, text, text + " end", "else", doc_id=[4, 4, 5, None]))
