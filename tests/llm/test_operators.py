@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import (
     chat_log,
     components,
@@ -442,6 +443,23 @@ def test_odd_and_empty_tables(odd_documents, name):
     assert OPERATORS[name](odd_documents.limit(0)).collect() == []
 
 
+def test_pipeline_stages_keep_no_buffers_of_whole_columns(spark, tmp_path):
+    def direct_mb() -> float:
+        jvm = spark.sparkContext._jvm
+        kind = jvm.java.lang.Class.forName("java.lang.management.BufferPoolMXBean")
+        pools = jvm.java.lang.management.ManagementFactory.getPlatformMXBeans(kind)
+        return sum(pool.getMemoryUsed() for pool in pools if pool.getName() == "direct") / 1e6
+
+    # Made-up texts of 32 MB that hardly compress, in one file.
+    text = F.concat_ws(" ", *(F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(50)))
+    docs = spark.range(0, 10_000, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    docs.write.parquet(f"{tmp_path}/docs")
+    before = direct_mb()
+    kept = corpus_pipeline.exact_copies(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    assert kept.agg(F.count("text")).first()[0] == 10_000
+    assert direct_mb() - before < 8
+
+
 def test_stages_return_the_columns_they_got(odd_documents):
     for stage in (quality_rules.keep_good_documents, exact_copies.drop_exact_copies, near_copies.drop_near_copies, mixing.in_mixed_order):
         assert stage(odd_documents).columns == odd_documents.columns
